@@ -1,22 +1,20 @@
-"""Join helpers: broadcast a side only after its size is checked."""
+"""Join helpers: dimension sides left to the planner's size check, and one-row attaches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every executor. Catalogue dimensions
-# (listing codes, bundles, products) stay far below it; beyond it the join shuffles, and
-# adaptive execution splits skewed partitions of the large side.
-MAX_BROADCAST_ROWS = 2_000_000
 
+def dimension(df: DataFrame) -> DataFrame:
+    """A dimension side of a join, left to the planner's size check.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The frame with a broadcast hint when it has at most max_rows rows, else unchanged.
-
-    Counting is one small job over a dimension; it keeps a hot key on the large side from
-    landing in one shuffle partition while never shipping an unbounded table."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    Catalyst broadcasts a side whose estimated size (parquet file statistics; an aggregate
+    is never larger than its input) is below spark.sql.autoBroadcastJoinThreshold, and
+    adaptive execution re-checks with the measured size at runtime. Beyond the threshold
+    the join sort-merges and adaptive execution splits skewed partitions of the large
+    side, so a hot key never lands whole in one task. No extra job is run."""
+    return df
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

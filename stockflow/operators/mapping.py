@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.labels import AMAZON, FLIPKART, MEESHO, UNKNOWN
 from stockflow.functions.text import null_tokens_to_null, parse_decimal, truncate_to_long
-from stockflow.operators.joins import broadcast_if_small
+from stockflow.operators.joins import dimension
 from stockflow.sources.layouts import ORDER_TEXT_COLUMNS
 
 COMBO_COMPONENT, SINGLE, UNKNOWN_TYPE = "Combo_Component", "Single", "Unknown"
@@ -64,12 +64,13 @@ def detect_platform(export_files: DataFrame) -> DataFrame:
 def raw_order_lines(meesho: DataFrame, flipkart: DataFrame, amazon: DataFrame) -> DataFrame:
     """The three line tables as one frame of text columns: file_id, row_no and every layout
     column, NULL where a layout lacks it. This is also the shape read_order_csv returns."""
-    cols = ["file_id", "row_no", *ORDER_TEXT_COLUMNS]
-    return (
+    lines = (
         meesho.unionByName(flipkart, allowMissingColumns=True)
         .unionByName(amazon, allowMissingColumns=True)
-        .select(*cols)
     )
+    text = [F.col(c) if c in lines.columns else F.lit(None).cast("string").alias(c)
+            for c in ORDER_TEXT_COLUMNS]
+    return lines.select("file_id", "row_no", *text)
 
 
 def _by_platform(meesho: Column | None, flipkart: Column | None, amazon: Column | None) -> Column:
@@ -98,7 +99,7 @@ def normalize_order_lines(raw: DataFrame, platforms: DataFrame, *,
     def t(name):
         return null_tokens_to_null(F.col(name))
 
-    accepted = broadcast_if_small(platforms.where(F.col("sku_column").isNotNull()))
+    accepted = dimension(platforms.where(F.col("sku_column").isNotNull()))
     sku = (
         F.when(F.col("sku_column") == "FNSKU", t("fnsku"))
         .when(F.col("sku_column") == "MSKU", t("msku"))
@@ -200,7 +201,7 @@ def map_orders(shipments: DataFrame, combo_map: DataFrame, sku_map: DataFrame,
     """Map each line: a bundle code gives one row per component (component_pos 1..n, full
     line quantity each); else a plain mapping gives one Single row; else one Unknown row
     with msku 'Mapping Not Found'. Extra input columns are carried through."""
-    dim = broadcast_if_small(sku_targets(combo_map, sku_map))
+    dim = dimension(sku_targets(combo_map, sku_map))
     carried = [c for c in shipments.columns]
     joined = shipments.join(dim, "sku", "left")
     exploded = joined.select(*carried, F.inline(_target_rows(handle_combos)))
@@ -210,7 +211,7 @@ def map_orders(shipments: DataFrame, combo_map: DataFrame, sku_map: DataFrame,
 
 def expand_combos(shipments: DataFrame, combo_map: DataFrame) -> DataFrame:
     """Bundle lines only, one row per component, one level deep."""
-    dim = broadcast_if_small(combo_map.select(F.col("combo_sku").alias("sku"), "components"))
+    dim = dimension(combo_map.select(F.col("combo_sku").alias("sku"), "components"))
     return shipments.join(dim, "sku").select(
         "file_id", "row_no", "platform",
         F.posexplode("components").alias("_pos", "msku"), F.col("sku").alias("original_sku"),
@@ -230,6 +231,6 @@ def flag_combos(lines: DataFrame, combo_sheet: DataFrame) -> DataFrame:
         .select(F.col("combo").alias("sku")).distinct()
         .withColumn("is_combo", F.lit(True))
     )
-    return codes.join(broadcast_if_small(combos), "sku", "left").select(
+    return codes.join(dimension(combos), "sku", "left").select(
         "sku", F.coalesce(F.col("is_combo"), F.lit(False)).alias("is_combo")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.labels import platform_from_sku, product_category
 from stockflow.functions.text import parse_decimal, strip_whitespace, truncate_to_long
-from stockflow.operators.joins import broadcast_if_small
+from stockflow.operators.joins import dimension
 from stockflow.operators.mapping import COMPONENT_COLUMNS
 
 NUMERIC_INVENTORY_COLUMNS = ("opening_stock", "buffer_stock", "unit_cost", "selling_price")
@@ -166,7 +166,7 @@ def resolve_combo_components(combo_sheet: DataFrame, mappings: DataFrame,
     """Bundle components looked up as listing codes (lowest-row pair wins), unmapped ones
     dropped, all rows of a bundle united, one row per distinct (bundle, master code)."""
     cells = (
-        combo_sheet.join(broadcast_if_small(combos.select(F.col("combo_sku").alias("combo"))),
+        combo_sheet.join(dimension(combos.select(F.col("combo_sku").alias("combo"))),
                          "combo")
         .select(F.col("combo").alias("combo_sku"),
                 F.explode(F.array(*[F.col(c) for c in COMPONENT_COLUMNS])).alias("sku"))
