@@ -34,11 +34,13 @@ def running_total_before(df: DataFrame, key: str, order_col: str, value: str, ou
     by_key = Window.partitionBy(key).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(
-        key, "_chunk", F.coalesce(F.sum("_chunk_total").over(by_key), F.lit(0)).alias("_offset"))
+        F.col(key).alias("_key"), F.col("_chunk").alias("_c"),
+        F.coalesce(F.sum("_chunk_total").over(by_key), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(key, "_chunk").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_chunk") == F.col("_c"))
     return (
-        chunked.join(offsets, [key, "_chunk"])
+        chunked.join(offsets, same).drop("_key", "_c")
         .withColumn(out, (F.col("_offset") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
                     .cast("long"))
         .drop("_chunk", "_offset")
