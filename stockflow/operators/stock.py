@@ -136,3 +136,33 @@ def stock_snapshot(inventory_sheet: DataFrame, merged: DataFrame, applied: DataF
         "msku", "opening_stock", sold.alias("quantity_sold"),
         (F.col("opening_stock") - sold).alias("current_stock"), "warning",
     )
+
+
+def file_fingerprints(raw_lines: DataFrame) -> DataFrame:
+    """An order-independent fingerprint of each file's lines: line count plus two sums of
+    64-bit line hashes. Equal fingerprints mean the same multiset of lines (up to hash
+    collisions); computed by one partial aggregate, so no file is compared with another."""
+    text = [c for c in raw_lines.columns if c not in ("file_id",)]
+    h1 = F.xxhash64(*[F.col(c) for c in text])
+    h2 = F.hash(*[F.col(c) for c in text])
+    return raw_lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum(h1.cast("decimal(38,0)")).cast("string").alias("_h1"),
+        F.sum(h2.cast("long")).alias("_h2"),
+    )
+
+
+def duplicate_uploads(raw_lines: DataFrame, export_files: DataFrame) -> DataFrame:
+    """Files whose lines repeat an earlier upload: each with the earliest file (by upload
+    time, then id) holding the same lines. Re-uploads deduct their units a second time."""
+    prints = file_fingerprints(raw_lines).join(
+        export_files.select("file_id", "uploaded_at", "file_path"), "file_id")
+    first = prints.groupBy("line_count", "_h1", "_h2").agg(
+        F.min(F.struct("uploaded_at", "file_id")).alias("_first"),
+        F.count(F.lit(1)).alias("copies"))
+    return (
+        prints.join(first, ["line_count", "_h1", "_h2"])
+        .where(F.col("file_id") != F.col("_first.file_id"))
+        .select("file_id", "file_path", "uploaded_at", "line_count",
+                F.col("_first.file_id").alias("original_file_id"), "copies")
+    )

@@ -102,3 +102,10 @@ def apply_stock_deltas(spark: SparkSession, folder: str) -> DataFrame:
 def stock_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """Sold master codes left negative, low, or missing from the sheet."""
     return Workspace(spark, folder).warnings
+
+
+def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files that re-upload the lines of an earlier file, with that earlier file."""
+    ws = Workspace(spark, folder)
+    lines = ws.raw_lines.drop("row_no")
+    return stock.duplicate_uploads(lines, ws.export_files)

@@ -68,3 +68,24 @@ def test_deltas_stock_and_warnings(case):
 def test_map_without_bundles(case, spark):
     mapped, _ = case
     assert mapped.where("product_type = 'Combo_Component'").count() == 5
+
+
+def test_duplicate_uploads_brute_force(spark, data_dir):
+    from stockflow.plans import orders as order_jobs
+    from stockflow.plans.workspace import Workspace
+    folder = f"{data_dir}/sf0.01"
+    got = {(r.file_id, r.original_file_id) for r in order_jobs.duplicate_uploads(spark, folder).collect()}
+    ws = Workspace(spark, folder)
+    lines = {}
+    for r in ws.raw_lines.drop("row_no").collect():
+        d = r.asDict()
+        lines.setdefault(d.pop("file_id"), []).append(repr(sorted(d.items())))
+    upload = {r.file_id: (r.uploaded_at, r.file_id) for r in ws.export_files.collect()}
+    groups = {}
+    for fid, ls in lines.items():
+        groups.setdefault(tuple(sorted(ls)), []).append(fid)
+    want = set()
+    for fids in groups.values():
+        first = min(fids, key=lambda f: upload[f])
+        want |= {(f, first) for f in fids if f != first}
+    assert got == want and len(want) > 0
