@@ -20,8 +20,15 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 WHITESPACE_CLASS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
-def null_tokens_to_null(c: Column) -> Column:
-    """NULL where the cell is one of the null tokens, else the cell unchanged."""
+_TOKEN_LIST = ", ".join("'" + t.replace("'", "\\'") + "'" for t in NULL_TOKENS)
+
+
+def null_tokens_to_null(c: Column | str) -> Column:
+    """NULL where the cell is one of the null tokens, else the cell unchanged. Given a
+    column name, the test is one parsed expression (one call instead of one per token)."""
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN ({_TOKEN_LIST}) THEN NULL ELSE {name} END")
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 

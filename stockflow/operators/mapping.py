@@ -97,7 +97,7 @@ def normalize_order_lines(raw: DataFrame, platforms: DataFrame, *,
     column rides along unchanged as raw_<name>, for writing the line back out."""
 
     def t(name):
-        return null_tokens_to_null(F.col(name))
+        return null_tokens_to_null(name)
 
     accepted = dimension(platforms.where(F.col("sku_column").isNotNull()))
     sku = (
@@ -175,6 +175,33 @@ def sku_targets(combo_map: DataFrame, sku_map: DataFrame) -> DataFrame:
     )
 
 
+def sheet_targets(combo_sheet: DataFrame, sku_sheet: DataFrame) -> DataFrame:
+    """sku_targets straight from the two sheets in one aggregate: bundle rows and mapping
+    rows are unioned and grouped by code once, so the dimension costs one shuffle.
+    Bundles keep their last row that lists a component; mappings their first row."""
+    components = F.array_compact(F.array(*[F.col(c) for c in COMPONENT_COLUMNS]))
+    bundles = (
+        combo_sheet.where(F.col("combo").isNotNull())
+        .select(F.col("combo").alias("sku"), "row_no", components.alias("components"))
+        .where(F.size("components") > 0)
+        .select("sku", "row_no", "components", F.lit(None).cast("string").alias("msku"),
+                F.lit(True).alias("is_bundle"))
+    )
+    mappings = sku_sheet.where(F.col("sku").isNotNull()).select(
+        "sku", "row_no", F.lit(None).cast("array<string>").alias("components"), "msku",
+        F.lit(False).alias("is_bundle"))
+    rows = bundles.unionByName(mappings)
+    bundle_row = F.when(F.col("is_bundle"), F.struct("row_no", "components"))
+    mapping_row = F.when(~F.col("is_bundle"), F.struct("row_no", "msku"))
+    return rows.groupBy("sku").agg(
+        F.max(bundle_row).alias("_b"), F.min(mapping_row).alias("_m")
+    ).select(
+        "sku", F.col("_b.components").alias("components"),
+        F.col("_m.msku").alias("single_msku"),
+        F.when(F.col("_m").isNotNull(), F.lit(True)).alias("mapped"),
+    )
+
+
 def _target_rows(handle_combos: bool) -> Column:
     def entry(pos, msku, original, kind):
         return F.struct(
@@ -196,12 +223,14 @@ def _target_rows(handle_combos: bool) -> Column:
     return rows
 
 
-def map_orders(shipments: DataFrame, combo_map: DataFrame, sku_map: DataFrame,
-               handle_combos: bool = True) -> DataFrame:
+def map_orders(shipments: DataFrame, combo_map: DataFrame | None = None,
+               sku_map: DataFrame | None = None, handle_combos: bool = True,
+               targets: DataFrame | None = None) -> DataFrame:
     """Map each line: a bundle code gives one row per component (component_pos 1..n, full
     line quantity each); else a plain mapping gives one Single row; else one Unknown row
-    with msku 'Mapping Not Found'. Extra input columns are carried through."""
-    dim = dimension(sku_targets(combo_map, sku_map))
+    with msku 'Mapping Not Found'. Extra input columns are carried through. The dimension
+    is `targets` (see sheet_targets) or is built from the two maps."""
+    dim = dimension(targets if targets is not None else sku_targets(combo_map, sku_map))
     carried = [c for c in shipments.columns]
     joined = shipments.join(dim, "sku", "left")
     exploded = joined.select(*carried, F.inline(_target_rows(handle_combos)))

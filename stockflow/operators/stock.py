@@ -40,6 +40,12 @@ def merge_deltas(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("msku").agg(F.sum("quantity_sold").cast("long").alias("quantity_sold"))
 
 
+def units_per_msku(mapped: DataFrame) -> DataFrame:
+    """merge_deltas computed from mapped rows directly: per msku, the units of its
+    deductible rows (NULL quantities count as nothing)."""
+    return deductible(mapped).groupBy("msku").agg(units().alias("quantity_sold"))
+
+
 def file_results(export_files: DataFrame, platforms: DataFrame, mapped: DataFrame,
                  deltas: DataFrame) -> DataFrame:
     """Per uploaded file: success with row and change counts, or the error."""

@@ -62,7 +62,7 @@ def map_orders(spark: SparkSession, folder: str, handle_combos: bool = True) ->
     ws = Workspace(spark, folder)
     if handle_combos:
         return ws.mapped
-    return mapping.map_orders(ws.shipments, ws.combo_map, ws.sku_map,
+    return mapping.map_orders(ws.shipments, targets=ws.targets,
                               handle_combos=False).select(*mapping.MAPPED_COLUMNS)
 
 

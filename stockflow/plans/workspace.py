@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import ledger, mapping, master_data, stock
 from stockflow.operators.stock_reports import inventory_rows
+from stockflow.operators.joins import spread
+from stockflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 7, 5)
 DEFAULT_RUN_AT = dt.datetime(2025, 7, 5, 0, 0, 0)
@@ -27,9 +29,12 @@ class Workspace:
         self.folder = folder.rstrip("/")
         self.as_of = as_of
         self.run_at = run_at
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.folder, name)
+        return self._tables[name]
 
     # Order lines -------------------------------------------------------------------------
     @cached_property
@@ -42,8 +47,9 @@ class Workspace:
 
     @cached_property
     def raw_lines(self) -> DataFrame:
-        return mapping.raw_order_lines(
+        lines = mapping.raw_order_lines(
             self.table("meesho_lines"), self.table("flipkart_lines"), self.table("amazon_lines"))
+        return spread(lines, self.spark.sparkContext.defaultParallelism, "file_id", "row_no")
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -67,10 +73,15 @@ class Workspace:
     def sku_map(self) -> DataFrame:
         return mapping.map_sku_to_msku(self.table("sku_sheet"))
 
+    @cached_property
+    def targets(self) -> DataFrame:
+        """The listing-code dimension (bundle components and plain mappings)."""
+        return mapping.sheet_targets(self.table("combo_sheet"), self.table("sku_sheet"))
+
     @cached_property
     def mapped_full(self) -> DataFrame:
         """map_orders rows plus fulfillment_center."""
-        return mapping.map_orders(self.shipments, self.combo_map, self.sku_map)
+        return mapping.map_orders(self.shipments, targets=self.targets)
 
     @cached_property
     def mapped(self) -> DataFrame:
@@ -83,7 +94,9 @@ class Workspace:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return stock.merge_deltas(self.deltas)
+        """Units per msku over the batch, summed straight from the mapped rows (the same
+        totals as merging the per-file deltas, one shuffle fewer)."""
+        return stock.units_per_msku(self.mapped)
 
     @cached_property
     def inventory_sheet(self) -> DataFrame:
