@@ -66,7 +66,8 @@ normalized AS (
     CASE p.platform WHEN 'Meesho' THEN {_tok('l.customer_state')}
       WHEN 'Flipkart' THEN {_tok('l.state')} END AS customer_state,
     CASE WHEN p.platform = 'Amazon' THEN {_tok('l.event_type')} END AS event_type,
-    CASE WHEN p.platform = 'Amazon' THEN {_tok('l.disposition')} END AS disposition
+    CASE WHEN p.platform = 'Amazon' THEN {_tok('l.disposition')} END AS disposition,
+    CASE WHEN p.platform = 'Amazon' THEN {_tok('l.fulfillment_center')} END AS fulfillment_center
   FROM raw_lines l JOIN platforms p ON l.file_id = p.file_id
   WHERE p.sku_column IS NOT NULL),
 valid AS (
@@ -134,9 +135,13 @@ _MAPPED_COLUMNS = (
 )
 
 DETECTED_PLATFORMS = "WITH " + _PLATFORM_CTE + "\nSELECT * FROM platforms"
-NORMALIZED_ORDER_LINES = "WITH " + _NORMALIZED_CTE + "\nSELECT * FROM normalized"
-VALID_ORDER_LINES = "WITH " + _NORMALIZED_CTE + "\nSELECT * FROM valid"
-SELLABLE_SHIPMENT_LINES = "WITH " + _NORMALIZED_CTE + "\nSELECT * FROM shipments"
+_LINE_COLUMNS = (
+    "file_id, row_no, platform, sku, quantity, sale_date, order_id, order_state, "
+    "customer_state, event_type, disposition"
+)
+NORMALIZED_ORDER_LINES = "WITH " + _NORMALIZED_CTE + f"\nSELECT {_LINE_COLUMNS} FROM normalized"
+VALID_ORDER_LINES = "WITH " + _NORMALIZED_CTE + f"\nSELECT {_LINE_COLUMNS} FROM valid"
+SELLABLE_SHIPMENT_LINES = "WITH " + _NORMALIZED_CTE + f"\nSELECT {_LINE_COLUMNS} FROM shipments"
 COMBO_COMPONENT_LISTS = (
     "WITH " + _MAPPED_CTE + "\nSELECT combo_sku, components, "
     "CAST(len(components) AS INTEGER) AS component_count, row_no FROM combo_map")
@@ -216,6 +221,263 @@ SELECT DISTINCT sku,
        WHEN upper(sku) LIKE '%MEESHO%' THEN 'Meesho' ELSE 'Unknown' END AS platform
 FROM sku_sheet WHERE sku IS NOT NULL"""
 
+
+_CATEGORY = """CASE WHEN lower({0}) SIMILAR TO '.*(electronic|phone|cable|charger).*' THEN 'Electronics'
+         WHEN lower({0}) SIMILAR TO '.*(case|cover|bag).*' THEN 'Accessories'
+         WHEN lower({0}) SIMILAR TO '.*(office|desk|pen).*' THEN 'Office'
+         ELSE 'General' END"""
+
+_LEDGER_CTE = _MAPPED_CTE + ",\n" + _PRODUCTS_CTE.strip() + """,
+sales AS (
+  SELECT CAST(file_id AS VARCHAR) AS batch_id, row_no, component_pos, order_id, platform,
+    coalesce(original_sku, sku) AS original_sku, msku, quantity,
+    coalesce(sale_date, DATE '2025-07-05') AS sale_date, product_type,
+    TIMESTAMP '2025-07-05 00:00:00' AS processed_at, customer_state, fulfillment_center,
+    event_type, disposition
+  FROM mapped WHERE quantity IS NOT NULL),
+requests AS (
+  SELECT seq, any_value(msku) AS msku, any_value(movement_type) AS movement_type,
+         any_value(quantity_change) AS quantity_change, any_value(created_at) AS created_at
+  FROM stock_movements GROUP BY seq),
+posted AS (
+  SELECT p.msku, p.product_name, p.opening_stock,
+    CAST(p.current_stock + coalesce(n.net, 0) AS BIGINT) AS current_stock,
+    p.buffer_stock, p.unit_cost, p.selling_price, p.category
+  FROM products p LEFT JOIN (SELECT msku, sum(quantity_change) AS net FROM requests GROUP BY msku) n
+    ON p.msku = n.msku)"""
+
+
+
+def _query(cte: str, select: str, more: str = "") -> str:
+    """WITH <cte>[, <more>] <select>."""
+    return "WITH " + cte + ("," + more if more else "") + "\n" + select
+
+
+FILE_OUTCOMES = _query(_MAPPED_CTE, """
+SELECT p.file_id, p.platform,
+  CASE WHEN p.sku_column IS NULL OR r.n IS NULL THEN 'error' ELSE 'success' END AS status,
+  CASE WHEN p.sku_column IS NULL THEN 'No SKU column found for platform ' || p.platform
+       WHEN r.n IS NULL THEN 'No data processed' END AS message,
+  CASE WHEN p.sku_column IS NOT NULL THEN r.n END AS processed_rows,
+  CASE WHEN p.sku_column IS NOT NULL AND r.n IS NOT NULL THEN coalesce(c.n, 0) END
+    AS inventory_changes,
+  CASE WHEN p.sku_column IS NOT NULL AND r.n IS NOT NULL THEN 'processed_' || f.file_name END
+    AS output_file
+FROM platforms p JOIN names f ON p.file_id = f.file_id
+LEFT JOIN file_rows r ON p.file_id = r.file_id LEFT JOIN file_changes c ON p.file_id = c.file_id""",
+"""
+names AS (SELECT file_id, regexp_extract(file_path, '[^/]*$') AS file_name FROM export_files),
+file_rows AS (SELECT file_id, count(*) AS n FROM mapped GROUP BY file_id),
+file_changes AS (SELECT file_id, count(*) AS n FROM deltas GROUP BY file_id)""")
+
+BUNDLE_COMPONENT_ROWS = _query(_MAPPED_CTE, """
+SELECT file_id, row_no, platform, component_pos, original_sku, msku, quantity, product_type
+FROM mapped WHERE product_type = 'Combo_Component'""")
+
+BUNDLE_FLAGS = _query(_NORMALIZED_CTE, """
+SELECT DISTINCT n.sku, n.sku IN (SELECT combo FROM combo_sheet
+                                 WHERE combo IS NOT NULL AND combo <> '') AS is_combo
+FROM normalized n WHERE n.sku IS NOT NULL""")
+
+DAILY_UNITS = _query(_MAPPED_CTE, """
+SELECT file_id, sale_date, msku, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
+FROM mapped WHERE sale_date IS NOT NULL AND msku IS NOT NULL AND msku <> ''
+GROUP BY file_id, sale_date, msku""")
+
+ORDER_STATUS_UNITS = _query(_MAPPED_CTE, """
+SELECT file_id, order_state, msku, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
+FROM mapped WHERE platform = 'Flipkart' AND order_state IS NOT NULL
+  AND msku IS NOT NULL AND msku <> ''
+GROUP BY file_id, order_state, msku""")
+
+BUYER_STATE_UNITS = _query(_MAPPED_CTE, """
+SELECT file_id, customer_state, msku, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
+FROM mapped WHERE platform = 'Meesho' AND customer_state IS NOT NULL
+  AND msku IS NOT NULL AND msku <> ''
+GROUP BY file_id, customer_state, msku""")
+
+BUNDLE_UNITS = _query(_MAPPED_CTE, """
+SELECT file_id, original_sku, msku, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
+FROM mapped WHERE product_type = 'Combo_Component' GROUP BY file_id, original_sku, msku""")
+
+UNITS_BY_DATE_AND_PLATFORM = _query(_MAPPED_CTE, """
+SELECT sale_date,
+  CAST(coalesce(sum(quantity) FILTER (WHERE platform = 'Amazon'), 0) AS BIGINT) AS Amazon,
+  CAST(coalesce(sum(quantity) FILTER (WHERE platform = 'Flipkart'), 0) AS BIGINT) AS Flipkart,
+  CAST(coalesce(sum(quantity) FILTER (WHERE platform = 'Meesho'), 0) AS BIGINT) AS Meesho
+FROM mapped WHERE product_type IN ('Single', 'Combo_Component') AND sale_date IS NOT NULL
+GROUP BY sale_date""")
+
+PLATFORM_UNIT_SHARES = _query(_MAPPED_CTE, """
+SELECT platform, units,
+  CASE WHEN sum(units) OVER () <> 0 THEN units * 100.0 / sum(units) OVER () END AS share_pct
+FROM per_platform""", """
+per_platform AS (
+  SELECT platform, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units FROM mapped
+  WHERE product_type IN ('Single', 'Combo_Component') GROUP BY platform)""")
+
+SALES_RECORDS = _query(_LEDGER_CTE, "SELECT * FROM sales")
+
+PLATFORM_SALES_30_DAYS = _query(_LEDGER_CTE, """
+SELECT platform, count(*) AS order_count, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity
+FROM sales WHERE sale_date >= DATE '2025-07-05' - INTERVAL 30 DAY GROUP BY platform""")
+
+TOP_SELLING_30_DAYS = _query(_LEDGER_CTE, """
+SELECT p.product_name, s.msku, CAST(sum(s.quantity) AS BIGINT) AS total_sold
+FROM sales s JOIN products p ON s.msku = p.msku
+WHERE s.sale_date >= DATE '2025-07-05' - INTERVAL 30 DAY
+GROUP BY p.product_name, s.msku ORDER BY total_sold DESC, s.msku LIMIT 10""")
+
+CATEGORY_SALES = _query(_LEDGER_CTE, """
+SELECT p.category, count(*) AS order_count, CAST(coalesce(sum(s.quantity), 0) AS BIGINT) AS total_quantity
+FROM sales s JOIN products p ON s.msku = p.msku GROUP BY p.category""")
+
+REVENUE_PER_PRODUCT = _query(_LEDGER_CTE, """
+SELECT s.msku, CAST(sum(s.quantity) AS BIGINT) AS total_sold, p.selling_price AS unit_price,
+  sum(s.quantity) * p.selling_price AS revenue
+FROM sales s JOIN products p ON s.msku = p.msku GROUP BY s.msku, p.selling_price""")
+
+BATCH_LOGS = _query(_MAPPED_CTE, """
+SELECT CAST(m.file_id AS VARCHAR) AS batch_id, regexp_extract(e.file_path, '[^/]*$') AS file_name,
+  p.platform, count(*) AS total_records, count(m.quantity) AS successful_records,
+  count(*) - count(m.quantity) AS failed_records,
+  CASE WHEN count(*) = count(m.quantity) THEN 'Success'
+       WHEN count(m.quantity) > 0 THEN 'Partial' ELSE 'Failed' END AS status,
+  0.0 AS processing_time
+FROM mapped m JOIN export_files e ON m.file_id = e.file_id JOIN platforms p ON m.file_id = p.file_id
+GROUP BY m.file_id, e.file_path, p.platform""")
+
+DASHBOARD_COUNTS = _query(_APPLIED_CTE, """
+SELECT (SELECT count(*) FROM inventory_sheet) AS total_products,
+  (SELECT count(*) FROM combo_map) AS total_combos,
+  (SELECT count(*) FROM sku_sheet) AS total_mappings,
+  (SELECT count(*) FROM applied WHERE current_stock < 10) AS low_stock_count,
+  (SELECT count(*) FROM applied WHERE current_stock < 0) AS negative_stock_count""")
+
+INVENTORY_COUNTS = _query(_APPLIED_CTE, """
+SELECT count(*) AS total_items, count(*) FILTER (WHERE current_stock < 0) AS negative_count,
+  count(*) FILTER (WHERE current_stock = 0) AS out_of_stock_count,
+  count(*) FILTER (WHERE current_stock > 0 AND current_stock < 10) AS low_stock_count
+FROM applied""")
+
+INVENTORY_BADGES = _query(_APPLIED_CTE, """
+SELECT row_no, msku, current_stock,
+  CASE WHEN current_stock < 0 THEN 'Negative Stock' WHEN current_stock = 0 THEN 'Out of Stock'
+       WHEN current_stock < 10 THEN 'Low Stock' ELSE 'In Stock' END AS badge
+FROM applied""")
+
+UNDER_TEN_REPORT = _query(_APPLIED_CTE, """
+SELECT a.row_no, a.msku, i.product_name, a.current_stock,
+  CASE WHEN a.current_stock <= 0 THEN 'Out of Stock' ELSE 'Low Stock' END AS status
+FROM applied a JOIN inventory_sheet i ON a.row_no = i.row_no WHERE a.current_stock < 10""")
+
+CLEAN_PRODUCT_LIST = f"""
+WITH rows AS (
+  SELECT row_no,
+    regexp_replace(msku, '^\\s+|\\s+$', '', 'g') AS msku,
+    regexp_replace(product_name, '^\\s+|\\s+$', '', 'g') AS product_name,
+    CASE WHEN opening_stock IS NULL THEN 0
+         ELSE TRY_CAST(trunc({_number('opening_stock')}) AS BIGINT) END AS opening_stock,
+    CASE WHEN buffer_stock IS NULL THEN 5
+         ELSE TRY_CAST(trunc({_number('buffer_stock')}) AS BIGINT) END AS buffer_stock
+  FROM inventory_sheet),
+kept AS (
+  SELECT * FROM rows WHERE msku IS NOT NULL AND product_name IS NOT NULL AND product_name <> ''
+    AND opening_stock IS NOT NULL AND buffer_stock IS NOT NULL),
+last_row AS (SELECT msku, max(row_no) AS row_no FROM kept GROUP BY msku)
+SELECT k.msku, k.product_name, k.opening_stock, k.buffer_stock,
+  {_CATEGORY.format('k.product_name')} AS category, k.row_no
+FROM kept k JOIN last_row l ON k.msku = l.msku AND k.row_no = l.row_no"""
+
+PRODUCT_SCHEMA_ROWS = f"""
+SELECT row_no, msku, product_name,
+  coalesce(TRY_CAST(trunc({_number('opening_stock')}) AS BIGINT), 0) AS opening_stock,
+  coalesce(TRY_CAST(trunc({_number('opening_stock')}) AS BIGINT), 0) AS current_stock,
+  coalesce(TRY_CAST(trunc({_number('buffer_stock')}) AS BIGINT), 0) AS buffer_stock,
+  {_number('unit_cost')} AS unit_cost, {_number('selling_price')} AS selling_price,
+  'General' AS category
+FROM inventory_sheet WHERE msku IS NOT NULL"""
+
+DISTINCT_CODE_PAIRS = """
+SELECT sku, msku, min(row_no) AS row_no,
+  CASE WHEN upper(sku) LIKE '%FNSKU%' OR length(sku) = 10 THEN 'Amazon'
+       WHEN upper(sku) LIKE '%FSN%' THEN 'Flipkart'
+       WHEN upper(sku) LIKE '%MEESHO%' THEN 'Meesho' ELSE 'Unknown' END AS platform
+FROM sku_sheet WHERE sku IS NOT NULL AND sku <> '' AND msku IS NOT NULL AND msku <> ''
+GROUP BY sku, msku"""
+
+BUNDLE_NAMES = """
+SELECT DISTINCT combo AS combo_sku, 'Combo - ' || combo AS combo_name
+FROM combo_sheet WHERE combo IS NOT NULL AND combo <> ''"""
+
+RESOLVED_BUNDLE_COMPONENTS = """
+WITH pairs AS (
+  SELECT sku, msku, min(row_no) AS row_no FROM sku_sheet
+  WHERE sku IS NOT NULL AND sku <> '' AND msku IS NOT NULL AND msku <> '' GROUP BY sku, msku),
+first_pair AS (SELECT sku, arg_min(msku, row_no) AS msku FROM pairs GROUP BY sku),
+cells AS (
+  SELECT combo AS combo_sku, unnest([sku1, sku2, sku3, sku4, sku5, sku6, sku7, sku8, sku9,
+                                     sku10, sku11, sku12, sku13, sku14]) AS sku
+  FROM combo_sheet WHERE combo IS NOT NULL AND combo <> '')
+SELECT DISTINCT c.combo_sku, f.msku, CAST(1 AS BIGINT) AS quantity
+FROM cells c JOIN first_pair f ON c.sku = f.sku"""
+
+MOVEMENT_TOTALS_7_DAYS = _query(_PRODUCTS_CTE.strip(), """
+SELECT r.msku, p.product_name, r.movement_type, CAST(sum(r.quantity_change) AS BIGINT) AS total_movement,
+  count(*) AS movement_count
+FROM requests r JOIN products p ON r.msku = p.msku
+WHERE CAST(r.created_at AS DATE) >= DATE '2025-07-05' - INTERVAL 7 DAY
+GROUP BY r.msku, p.product_name, r.movement_type""", """
+requests AS (
+  SELECT seq, any_value(msku) AS msku, any_value(movement_type) AS movement_type,
+         any_value(quantity_change) AS quantity_change, any_value(created_at) AS created_at
+  FROM stock_movements GROUP BY seq)""")
+
+PRODUCTS_BELOW_TEN = _query(_LEDGER_CTE, "SELECT msku, product_name, current_stock FROM posted WHERE current_stock < 10")
+PRODUCTS_BELOW_ZERO = _query(_LEDGER_CTE, "SELECT product_name, msku, current_stock, opening_stock FROM posted WHERE current_stock < 0")
+PRODUCTS_BELOW_BUFFER = _query(_LEDGER_CTE, """
+SELECT product_name, msku, current_stock, buffer_stock, current_stock - buffer_stock AS stock_difference
+FROM posted WHERE current_stock < buffer_stock""")
+MOST_STOCKED_PRODUCTS = _query(_LEDGER_CTE, """
+SELECT product_name, msku, current_stock, selling_price, category FROM posted
+ORDER BY current_stock DESC, msku LIMIT 10""")
+PRODUCT_STOCK_TIERS = _query(_LEDGER_CTE, """
+SELECT msku, current_stock, CASE WHEN current_stock < 50 THEN 'Low'
+  WHEN current_stock < 100 THEN 'Medium' ELSE 'High' END AS stock_tier FROM posted""")
+PRODUCT_STOCK_STATUS = _query(_LEDGER_CTE, """
+SELECT msku, current_stock, buffer_stock, CASE WHEN current_stock < buffer_stock THEN 'Critical'
+  WHEN current_stock < 2 * buffer_stock THEN 'Low' ELSE 'Normal' END AS stock_status FROM posted""")
+PRODUCT_STOCK_CHANGE = _query(_LEDGER_CTE, """
+SELECT msku, opening_stock, current_stock, current_stock - opening_stock AS stock_change,
+  CASE WHEN opening_stock <> 0 THEN
+    round_even((current_stock - opening_stock) / opening_stock * 100 * 100, 0) / 100 END
+    AS stock_change_pct
+FROM posted""")
+PRODUCT_MARGINS = _query(_PRODUCTS_CTE.strip(), """
+SELECT msku, unit_cost, selling_price, CASE WHEN selling_price <> 0 THEN
+  round_even((selling_price - unit_cost) / selling_price * 100 * 100, 0) / 100 END AS profit_margin
+FROM products""")
+OVERVIEW_NUMBERS = _query(_LEDGER_CTE, """
+SELECT (SELECT count(*) FROM posted) AS products, (SELECT count(*) FROM sales) AS sales,
+  (SELECT count(DISTINCT platform) FROM sales) AS platforms,
+  (SELECT count(*) FROM posted WHERE current_stock < 50) AS low_stock""")
+INVENTORY_CATEGORIES = f"""
+SELECT row_no, product_name, {_CATEGORY.format('product_name')} AS category FROM inventory_sheet"""
+FILENAME_HINTS = """
+SELECT file_id, regexp_extract(file_path, '[^/]*$') AS file_name,
+  CASE WHEN lower(regexp_extract(file_path, '[^/]*$')) SIMILAR TO '.*(amazon|fnsku).*' THEN 'Amazon'
+       WHEN lower(regexp_extract(file_path, '[^/]*$')) SIMILAR TO '.*(flipkart|fk).*' THEN 'Flipkart'
+       WHEN lower(regexp_extract(file_path, '[^/]*$')) LIKE '%meesho%' THEN 'Meesho'
+       ELSE 'Unknown' END AS platform_hint
+FROM export_files"""
+SCANNED_ORDER_FILES = """
+SELECT file_id, file_path, regexp_extract(file_path, '[^/]*$') AS file_name, shop
+FROM export_files
+WHERE regexp_extract(file_path, '[^/]*$') LIKE '%.csv'
+  AND NOT starts_with(regexp_extract(file_path, '[^/]*$'), 'Mapped_')
+  AND NOT ends_with(regexp_extract(file_path, '[^/]*$'), '_Mapped_Enhanced.csv')"""
+
+
 REFERENCE_SQL = {
     "detect_platform": DETECTED_PLATFORMS,
     "normalize_order_lines": NORMALIZED_ORDER_LINES,
@@ -234,4 +496,41 @@ REFERENCE_SQL = {
     "post_movements": POSTED_MOVEMENTS,
     "coerce_numeric": INVENTORY_NUMBERS,
     "platform_from_sku": SKU_PLATFORM_GUESSES,
+    "file_results": FILE_OUTCOMES,
+    "expand_combos": BUNDLE_COMPONENT_ROWS,
+    "flag_combos": BUNDLE_FLAGS,
+    "daily_sales_by_msku": DAILY_UNITS,
+    "order_state_sales_by_msku": ORDER_STATUS_UNITS,
+    "customer_state_sales_by_msku": BUYER_STATE_UNITS,
+    "combo_sales": BUNDLE_UNITS,
+    "pivot_sum": UNITS_BY_DATE_AND_PLATFORM,
+    "series_shares": PLATFORM_UNIT_SHARES,
+    "to_sales_records": SALES_RECORDS,
+    "platform_sales": PLATFORM_SALES_30_DAYS,
+    "top_selling": TOP_SELLING_30_DAYS,
+    "category_performance": CATEGORY_SALES,
+    "revenue": REVENUE_PER_PRODUCT,
+    "processing_log": BATCH_LOGS,
+    "dashboard_kpis": DASHBOARD_COUNTS,
+    "inventory_summary": INVENTORY_COUNTS,
+    "stock_badge": INVENTORY_BADGES,
+    "low_stock_report": UNDER_TEN_REPORT,
+    "clean_products": CLEAN_PRODUCT_LIST,
+    "conform_table": PRODUCT_SCHEMA_ROWS,
+    "merge_sku_mappings": DISTINCT_CODE_PAIRS,
+    "merge_combos": BUNDLE_NAMES,
+    "resolve_combo_components": RESOLVED_BUNDLE_COMPONENTS,
+    "movement_summary": MOVEMENT_TOTALS_7_DAYS,
+    "low_stock": PRODUCTS_BELOW_TEN,
+    "negative_stock": PRODUCTS_BELOW_ZERO,
+    "below_buffer": PRODUCTS_BELOW_BUFFER,
+    "top_stocked": MOST_STOCKED_PRODUCTS,
+    "stock_tier": PRODUCT_STOCK_TIERS,
+    "stock_status": PRODUCT_STOCK_STATUS,
+    "stock_change": PRODUCT_STOCK_CHANGE,
+    "profit_margin": PRODUCT_MARGINS,
+    "overview_stats": OVERVIEW_NUMBERS,
+    "product_category": INVENTORY_CATEGORIES,
+    "platform_from_filename": FILENAME_HINTS,
+    "scan_order_folder": SCANNED_ORDER_FILES,
 }
