@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.calc import as_date
@@ -96,7 +96,8 @@ def post_movements(products: DataFrame, movements: DataFrame,
     negative. Balances chain per master code through every earlier accepted request."""
     acc = accepted_movements(products, movements)
     with_prior = running_total_before(acc, "msku", "seq", "quantity_change", "_prior",
-                                      rows_per_chunk=rows_per_chunk)
+                                      rows_per_chunk=rows_per_chunk,
+                                      stats_from=movements.select("seq"))
     before = (F.col("_start") + F.col("_prior")).cast("long")
     return with_prior.select(
         "seq", "msku", "movement_type", "quantity_change", before.alias("stock_before"),
@@ -115,24 +116,32 @@ def posted_products(products: DataFrame, movements: DataFrame) -> DataFrame:
     ).select(*products.columns)
 
 
-def sale_movements(sales: DataFrame, products: DataFrame, export_files: DataFrame) -> DataFrame:
-    """One Sale movement per (batch, msku) of known products, batches in upload order; stock
-    chains from the product's current stock through earlier batches."""
+def sale_movements(sales: DataFrame, products: DataFrame, export_files: DataFrame,
+                   rows_per_chunk: int = 200_000) -> DataFrame:
+    """One Sale movement per (batch, msku) of known products, batches in upload order
+    (uploaded_at, then file id); stock chains from the product's current stock through
+    earlier batches. Sales are summed per batch and code first; the chain is a chunked
+    running total, so a code sold in every batch is spread over many tasks."""
     per_batch = (
         sales.groupBy("batch_id", "msku").agg(F.sum("quantity").alias("_units"))
         .join(products.select("msku", F.col("current_stock").alias("_start")), "msku")
     )
+    upload_micros = F.expr(
+        "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', uploaded_at)")
     files = export_files.select(
-        F.col("file_id").cast("string").alias("batch_id"), "uploaded_at", "file_id",
-        file_name_of(F.col("file_path")).alias("_file_name"))
-    j = per_batch.join(files, "batch_id")
-    change = (-F.col("_units")).cast("long")
-    w = Window.partitionBy("msku").orderBy("uploaded_at", "file_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    before = (F.col("_start") + F.coalesce(F.sum(change).over(w), F.lit(0))).cast("long")
-    return j.select(
-        "batch_id", "msku", change.alias("quantity_change"), before.alias("stock_before"),
-        (before + change).cast("long").alias("stock_after"),
+        F.col("file_id").cast("string").alias("batch_id"), "file_id",
+        upload_micros.alias("_upload"), file_name_of(F.col("file_path")).alias("_file_name"))
+    j = per_batch.join(files, "batch_id").withColumn(
+        "quantity_change", (-F.col("_units")).cast("long"))
+    # A code has at most one row per batch, so chunks sized in files bound every
+    # (code, chunk) window; the stats come from the file table, not the sales.
+    chained = running_total_before(j, "msku", "_upload", "quantity_change", "_prior",
+                                   rows_per_chunk=rows_per_chunk, tiebreak="file_id",
+                                   stats_from=files.select("_upload"))
+    before = (F.col("_start") + F.col("_prior")).cast("long")
+    return chained.select(
+        "batch_id", "msku", "quantity_change", before.alias("stock_before"),
+        (before + F.col("quantity_change")).cast("long").alias("stock_after"),
         F.col("batch_id").alias("reference_id"),
         F.concat(F.lit("Sales from "), F.col("_file_name")).alias("notes"),
     )

@@ -25,10 +25,16 @@ def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int) -> int:
 
 
 def running_total_before(df: DataFrame, key: str, order_col: str, value: str, out: str,
-                         rows_per_chunk: int = 200_000) -> DataFrame:
-    """Add `out`: the sum of `value` over earlier rows (by integer `order_col`, unique per
-    key) of the same key, 0 for the first row."""
-    width = chunk_width(df, order_col, rows_per_chunk)
+                         rows_per_chunk: int = 200_000, tiebreak: str | None = None,
+                         stats_from: DataFrame | None = None) -> DataFrame:
+    """Add `out`: the sum of `value` over earlier rows of the same key, 0 for the first
+    row. Rows are ordered by the integer `order_col`, then by `tiebreak` if given; the
+    pair must be unique per key. Ties of order_col always share a chunk.
+
+    The chunk width comes from the range and count of `order_col` in `stats_from`
+    (default df): a cheap source such as the raw input table avoids evaluating df twice."""
+    width = chunk_width(stats_from if stats_from is not None else df, order_col,
+                        rows_per_chunk)
     chunked = df.withColumn("_chunk", F.expr(f"`{order_col}` div {width}"))
     totals = chunked.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))
     by_key = Window.partitionBy(key).orderBy("_chunk").rowsBetween(
@@ -36,7 +42,8 @@ def running_total_before(df: DataFrame, key: str, order_col: str, value: str, ou
     offsets = totals.select(
         F.col(key).alias("_key"), F.col("_chunk").alias("_c"),
         F.coalesce(F.sum("_chunk_total").over(by_key), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(key, "_chunk").orderBy(order_col).rowsBetween(
+    order = [order_col] + ([tiebreak] if tiebreak else [])
+    inside = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_chunk") == F.col("_c"))
     return (

@@ -67,6 +67,20 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
         F.max_by("row_count", "version").alias("row_count"))
 
 
+def read_version_before(spark: SparkSession, root: str, name: str,
+                        version: str) -> DataFrame | None:
+    """The latest committed version of a table older than `version`, or None."""
+    try:
+        log = spark.read.parquet(f"{root}/{COMMITS}")
+    except Exception:
+        return None
+    row = log.where((F.col("table_name") == name) & (F.col("version") < version)) \
+        .agg(F.max("version").alias("v")).first()
+    if row is None or row["v"] is None:
+        return None
+    return spark.read.parquet(f"{root}/{name}/version={row['v']}")
+
+
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The latest committed version of a table, or None."""
     log = committed(spark, root)

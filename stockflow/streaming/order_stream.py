@@ -1,14 +1,16 @@
 """Process export files as they land, keeping running units sold per master code.
 
 Raw order lines (file_id, row_no and the layout text columns, as read_order_csv returns
-them) arrive as files in a landing folder. Each micro-batch maps its lines against the
-fixed master sheets and writes per-file deltas into a folder keyed by the batch id; the
-running totals are then rebuilt from all deltas and committed as a new version.
-
-Restarts are exact: the stream's checkpoint records which files each batch took, a
-replayed batch overwrites its own deltas folder, and totals are always recomputed from the
-deltas, so no file is lost or counted twice. There is no event-time cutoff: lines with old
-order dates count like any other.
+them) arrive as files in a landing folder, each landing file holding whole export files.
+Each micro-batch maps its lines against the fixed master sheets, writes its per-file
+deltas into a folder keyed by the batch id, and commits new running totals: the totals
+committed before this batch plus this batch's units and files. The work per batch is the
+batch plus one row per master code, however long the stream has run.
+
+Restarts are exact: the stream's checkpoint records which files each batch took, and a
+replayed batch id overwrites its own deltas and rebuilds its totals from the version
+before it, so no file is lost or counted twice. There is no event-time cutoff: lines with
+old order dates count like any other.
 """
 
 from __future__ import annotations
@@ -40,6 +42,21 @@ def running_totals(deltas: DataFrame) -> DataFrame:
         F.count_distinct("file_id").alias("files_seen"))
 
 
+def add_totals(before: DataFrame | None, added: DataFrame) -> DataFrame:
+    """Running totals plus one batch's totals (files never span batches, so file counts
+    add up)."""
+    if before is None:
+        return added
+    j = before.alias("a").join(added.alias("b"), "msku", "full")
+    return j.select(
+        "msku",
+        (F.coalesce("a.quantity_sold", F.lit(0)) + F.coalesce("b.quantity_sold", F.lit(0)))
+        .cast("long").alias("quantity_sold"),
+        (F.coalesce("a.files_seen", F.lit(0)) + F.coalesce("b.files_seen", F.lit(0)))
+        .cast("long").alias("files_seen"),
+    )
+
+
 def start_order_stream(spark: SparkSession, landing: str, export_files: DataFrame,
                        sku_sheet: DataFrame, combo_sheet: DataFrame, out_root: str,
                        available_now: bool = True, files_per_batch: int = 20) -> StreamingQuery:
@@ -50,9 +67,13 @@ def start_order_stream(spark: SparkSession, landing: str, export_files: DataFram
     deltas_path = f"{out_root}/file_deltas"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        version = f"{batch_id:015d}"
         deltas = file_deltas(batch, platforms, combo_map, sku_map)
-        deltas.write.mode("overwrite").parquet(f"{deltas_path}/batch={batch_id}")
-        store.commit_table(running_totals(spark.read.parquet(deltas_path)), out_root, "totals")
+        path = f"{deltas_path}/batch={version}"
+        deltas.write.mode("overwrite").parquet(path)
+        added = running_totals(spark.read.parquet(path))
+        before = store.read_version_before(spark, out_root, "totals", version)
+        store.commit_table(add_totals(before, added), out_root, "totals", version)
 
     lines = (spark.readStream.schema(RAW_LINE_SCHEMA)
              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))

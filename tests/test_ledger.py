@@ -76,3 +76,21 @@ def test_master_load_twice_changes_nothing(spark, data_dir, scratch):
     assert products == sorted(map(tuple, store.read_current(spark, scratch, "products").collect()))
     assert first["products"] == master_jobs.upsert_products(spark, folder).count()
     assert first["combo_components"] == master_jobs.resolve_combo_components(spark, folder).count()
+
+
+def test_sale_chain_matches_upload_order(spark, data_dir):
+    from stockflow.plans.workspace import Workspace
+    ws = Workspace(spark, f"{data_dir}/odd")
+    moves = ledger.sale_movements(ws.sales_records, ws.products, ws.export_files,
+                                  rows_per_chunk=50).collect()
+    start = dict(ws.products.select("msku", "current_stock").collect())
+    order = {str(r.file_id): (r.uploaded_at, r.file_id) for r in ws.export_files.collect()}
+    by_code = {}
+    for m in moves:
+        by_code.setdefault(m.msku, []).append(m)
+    for code, ms in by_code.items():
+        stock = start[code]
+        for m in sorted(ms, key=lambda m: order[m.batch_id]):
+            assert m.stock_before == stock
+            stock += m.quantity_change
+            assert m.stock_after == stock
