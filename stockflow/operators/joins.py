@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def dimension(df: DataFrame) -> DataFrame:
@@ -18,10 +17,9 @@ def dimension(df: DataFrame) -> DataFrame:
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row frame (a global aggregate) to every row of df,
-    as an equi-join on a constant key against the broadcast single row."""
-    keyed = one_row.withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(keyed), "_one").drop("_one")
+    """Add the columns of a one-row frame (a global aggregate) to every row of df, each as
+    a scalar subquery: the aggregate runs once on its own, with no join."""
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
 
 
 def spread(df: DataFrame, min_partitions: int, *keys: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Stock reports: dashboard counts, bands, filters, pages and product lists.
 
 Counts over a table are one aggregate with conditional counts (one scan). Metrics from
-several tables are combined as (name, value) rows folded into one row by a final
-aggregate, never by a cross join.
+several tables are combined as scalar subqueries, never by a join.
 """
 
 from __future__ import annotations
@@ -35,14 +34,11 @@ def count_rows(df: DataFrame):
 
 
 def fold_metrics(metrics: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One row from several one-row, one-column aggregates, each named as given."""
-    parts = None
-    for i, (name, df) in enumerate(metrics):
-        value = df.select(F.lit(i).alias("_i"), F.col(df.columns[0]).cast("long").alias("_v"))
-        parts = value if parts is None else parts.unionByName(value)
-    return parts.groupBy().agg(*[
-        F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(name)
-        for i, (name, _) in enumerate(metrics)
+    """One row from several one-row, one-column aggregates, each named as given and
+    evaluated as a scalar subquery."""
+    spark = metrics[0][1].sparkSession
+    return spark.range(1).select(*[
+        df.select(df.columns[0]).scalar().cast("long").alias(name) for name, df in metrics
     ])
 
 

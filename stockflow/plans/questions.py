@@ -54,7 +54,9 @@ def answer_question(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
         count = report.agg(F.count(F.lit(1)).alias("row_count"))
         s = _summary(intent, count, first)
         summaries = s if summaries is None else summaries.unionByName(s)
-    answers = tagged.join(F.broadcast(summaries), "intent", "left")
+    folded = summaries.groupBy("intent").agg(F.max("row_count").alias("row_count"),
+                                             F.max("first_row").alias("first_row"))
+    answers = tagged.join(folded, "intent", "left")
     return answers.select(
         "question_id", "intent", "chart_type", "title",
         F.when(F.col("intent") != UNRESOLVED, F.coalesce("row_count", F.lit(0)))
@@ -64,10 +66,12 @@ def answer_question(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def _summary(intent: str, count: DataFrame, first: DataFrame) -> DataFrame:
-    keyed_count = count.withColumn("intent", F.lit(intent))
-    keyed_first = first.withColumn("intent", F.lit(intent))
-    return keyed_count.join(keyed_first, "intent", "left").select("intent", "row_count",
-                                                                  "first_row")
+    """Rows (intent, row_count, NULL) and (intent, NULL, first_row), folded by intent
+    later; a union, so all reports plan as one job and share their exchanges."""
+    return count.select(F.lit(intent).alias("intent"), "row_count",
+                        F.lit(None).cast("string").alias("first_row")).unionByName(
+        first.select(F.lit(intent).alias("intent"), F.lit(None).cast("long").alias("row_count"),
+                     "first_row"))
 
 
 SQL_TABLES = ("inventory_sheet", "sku_sheet", "combo_sheet", "stock_movements")
