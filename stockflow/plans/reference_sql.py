@@ -478,6 +478,146 @@ WHERE regexp_extract(file_path, '[^/]*$') LIKE '%.csv'
   AND NOT ends_with(regexp_extract(file_path, '[^/]*$'), '_Mapped_Enhanced.csv')"""
 
 
+
+_POSTED_MOVEMENTS_SELECT = """
+SELECT seq, msku, movement_type, quantity_change, CAST(stock_before AS BIGINT) AS stock_before,
+       CAST(stock_before + quantity_change AS BIGINT) AS stock_after, reference_id, notes,
+       CAST(created_at AS DATE) AS movement_date, created_at
+FROM balanced"""
+_BALANCED_CTES = """
+full_requests AS (
+  SELECT seq, any_value(msku) AS msku, any_value(movement_type) AS movement_type,
+         any_value(quantity_change) AS quantity_change, any_value(reference_id) AS reference_id,
+         any_value(notes) AS notes, any_value(created_at) AS created_at
+  FROM stock_movements GROUP BY seq),
+balanced AS (
+  SELECT r.*, p.current_stock + coalesce(sum(r.quantity_change) OVER (
+      PARTITION BY r.msku ORDER BY r.seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+      AS stock_before
+  FROM full_requests r JOIN products p ON r.msku = p.msku)"""
+
+BUNDLE_CATALOG_FIRST_50 = _query(_MAPPED_CTE, """
+SELECT CAST(row_number() OVER (ORDER BY f.first_row_no, c.combo_sku) AS INTEGER) AS position,
+  c.combo_sku, c.components, CAST(len(c.components) AS INTEGER) AS component_count,
+  (SELECT count(*) FROM combo_map) AS total_combos
+FROM combo_map c JOIN first_rows f ON c.combo_sku = f.combo_sku
+ORDER BY f.first_row_no, c.combo_sku LIMIT 50""", """
+first_rows AS (SELECT combo AS combo_sku, min(row_no) AS first_row_no FROM combo_cells
+               WHERE len(components) > 0 GROUP BY combo)""")
+
+INVENTORY_FIRST_PAGE = _query(_APPLIED_CTE, """
+SELECT a.row_no, a.msku, i.product_name, a.opening_stock, a.current_stock,
+  (SELECT count(*) FROM applied) AS total_count
+FROM applied a JOIN inventory_sheet i ON a.row_no = i.row_no ORDER BY a.row_no LIMIT 50""")
+
+INVENTORY_ROWS_ALL = _query(_APPLIED_CTE, """
+SELECT a.row_no, a.msku, i.product_name, a.current_stock
+FROM applied a JOIN inventory_sheet i ON a.row_no = i.row_no""")
+
+PRODUCTS_BY_NAME = _query(_LEDGER_CTE, """
+SELECT msku, product_name, opening_stock, current_stock, buffer_stock, unit_cost, selling_price,
+  category FROM posted""")
+
+PRODUCTS_MATCHING_COVER = _query(_LEDGER_CTE, """
+SELECT msku, product_name, current_stock FROM posted
+WHERE product_name ILIKE '%cover%' OR msku ILIKE '%cover%' ORDER BY msku LIMIT 100""")
+
+PRODUCTS_NAMED_BY_REQUESTS = _query(_LEDGER_CTE, """
+SELECT msku, product_name, opening_stock, current_stock, buffer_stock, unit_cost, selling_price,
+  category FROM posted WHERE msku IN (SELECT msku FROM stock_movements WHERE msku IS NOT NULL)""")
+
+LATEST_MOVEMENTS = _query(_PRODUCTS_CTE.strip(), _POSTED_MOVEMENTS_SELECT
+                          + "\nORDER BY created_at DESC, seq DESC LIMIT 100", _BALANCED_CTES)
+
+LATEST_SALES = _query(_LEDGER_CTE, """
+SELECT * FROM sales
+ORDER BY processed_at DESC, batch_id DESC, row_no DESC, component_pos DESC LIMIT 100""")
+
+LATEST_BATCH_LOGS = _query(_MAPPED_CTE, """
+SELECT CAST(m.file_id AS VARCHAR) AS batch_id, regexp_extract(e.file_path, '[^/]*$') AS file_name,
+  p.platform, count(*) AS total_records, count(m.quantity) AS successful_records,
+  count(*) - count(m.quantity) AS failed_records,
+  CASE WHEN count(*) = count(m.quantity) THEN 'Success'
+       WHEN count(m.quantity) > 0 THEN 'Partial' ELSE 'Failed' END AS status,
+  0.0 AS processing_time, e.uploaded_at
+FROM mapped m JOIN export_files e ON m.file_id = e.file_id JOIN platforms p ON m.file_id = p.file_id
+GROUP BY m.file_id, e.file_path, p.platform, e.uploaded_at
+ORDER BY e.uploaded_at DESC, m.file_id DESC LIMIT 50""")
+
+SALES_LAST_7_DAYS = _query(_LEDGER_CTE, """
+SELECT * FROM sales WHERE sale_date >= DATE '2025-07-05' - INTERVAL 7 DAY""")
+
+_COMBO_RESOLVED = """
+combo_resolved AS (
+  SELECT DISTINCT c.combo AS combo_sku, f.msku
+  FROM (SELECT combo, unnest([sku1, sku2, sku3, sku4, sku5, sku6, sku7, sku8, sku9, sku10,
+                              sku11, sku12, sku13, sku14]) AS sku
+        FROM combo_sheet WHERE combo IS NOT NULL AND combo <> '') c
+  JOIN (SELECT sku, arg_min(msku, row_no) AS msku FROM (
+          SELECT sku, msku, min(row_no) AS row_no FROM sku_sheet
+          WHERE sku IS NOT NULL AND sku <> '' AND msku IS NOT NULL AND msku <> ''
+          GROUP BY sku, msku) GROUP BY sku) f ON c.sku = f.sku)"""
+
+_SALE_MOVES = """
+per_batch AS (
+  SELECT s.batch_id, s.msku FROM sales s JOIN products p ON s.msku = p.msku
+  GROUP BY s.batch_id, s.msku),
+logs AS (SELECT DISTINCT file_id FROM mapped),""" + _COMBO_RESOLVED
+
+LEDGER_TABLE_COUNTS = _query(_LEDGER_CTE, """
+SELECT * FROM (VALUES
+  ('products', (SELECT count(*) FROM products), NULL, NULL),
+  ('sku_mappings', (SELECT count(*) FROM (SELECT DISTINCT sku, msku FROM sku_sheet
+      WHERE sku IS NOT NULL AND sku <> '' AND msku IS NOT NULL AND msku <> '')), NULL, NULL),
+  ('combo_products', (SELECT count(DISTINCT combo) FROM combo_sheet
+      WHERE combo IS NOT NULL AND combo <> ''), NULL, NULL),
+  ('combo_components', (SELECT count(*) FROM combo_resolved), NULL, NULL),
+  ('sales_records', (SELECT count(*) FROM sales), (SELECT min(sale_date) FROM sales),
+      (SELECT max(sale_date) FROM sales)),
+  ('inventory_movements', (SELECT count(*) FROM requests r JOIN products p ON r.msku = p.msku)
+      + (SELECT count(*) FROM per_batch), NULL, NULL),
+  ('processing_logs', (SELECT count(*) FROM logs), NULL, NULL)
+) t(table_name, row_count, first_sale_date, last_sale_date)""", _SALE_MOVES)
+
+PRODUCTS_WITH_DERIVED_FIELDS = _query(_LEDGER_CTE, """
+SELECT msku, product_name, opening_stock, current_stock, buffer_stock, unit_cost, selling_price,
+  category,
+  CASE WHEN current_stock < buffer_stock THEN 'Critical'
+       WHEN current_stock < 2 * buffer_stock THEN 'Low' ELSE 'Normal' END AS stock_status,
+  CASE WHEN selling_price <> 0 THEN
+    round_even((selling_price - unit_cost) / selling_price * 100 * 100, 0) / 100 END AS profit_margin,
+  current_stock - opening_stock AS stock_change,
+  CASE WHEN opening_stock <> 0 THEN
+    round_even((current_stock - opening_stock) / opening_stock * 100 * 100, 0) / 100 END
+    AS stock_change_pct
+FROM posted""")
+
+WEEK_INSIGHTS = _query(_LEDGER_CTE, """
+SELECT * FROM (
+  SELECT 1 AS position, 'success' AS type, 'Top Performer' AS title,
+    product_name || ' is your best seller with ' || total_sold || ' units sold this week' AS message
+  FROM (SELECT p.product_name, s.msku, sum(s.quantity) AS total_sold
+        FROM sales s JOIN products p ON s.msku = p.msku
+        WHERE s.sale_date >= DATE '2025-07-05' - INTERVAL 7 DAY
+        GROUP BY p.product_name, s.msku ORDER BY total_sold DESC, s.msku LIMIT 1)
+  UNION ALL
+  SELECT 2, 'warning', 'Stock Alert', n || ' products have critically low stock levels'
+  FROM (SELECT count(*) AS n FROM posted WHERE current_stock - buffer_stock < -5) WHERE n > 0
+  UNION ALL
+  SELECT 3, 'info', 'Platform Performance',
+    platform || ' is your top platform with ' || total_quantity || ' units sold'
+  FROM (SELECT platform, sum(quantity) AS total_quantity FROM sales
+        WHERE sale_date >= DATE '2025-07-05' - INTERVAL 7 DAY
+        GROUP BY platform ORDER BY total_quantity DESC, platform LIMIT 1))""")
+
+SEEN_BUNDLE_COMPONENTS = _query(_NORMALIZED_CTE, """
+SELECT DISTINCT n.sku, r.msku, CAST(1 AS BIGINT) AS quantity
+FROM normalized n JOIN combo_resolved r ON n.sku = r.combo_sku""", _COMBO_RESOLVED)
+
+STANDARD_INVENTORY_COLUMNS = f"""
+SELECT row_no, msku, product_name, coalesce({_number('opening_stock')}, 0.0) AS stock
+FROM inventory_sheet"""
+
 REFERENCE_SQL = {
     "detect_platform": DETECTED_PLATFORMS,
     "normalize_order_lines": NORMALIZED_ORDER_LINES,
@@ -533,4 +673,19 @@ REFERENCE_SQL = {
     "product_category": INVENTORY_CATEGORIES,
     "platform_from_filename": FILENAME_HINTS,
     "scan_order_folder": SCANNED_ORDER_FILES,
+    "combo_catalog": BUNDLE_CATALOG_FIRST_50,
+    "inventory_page": INVENTORY_FIRST_PAGE,
+    "filter_inventory": INVENTORY_ROWS_ALL,
+    "list_products": PRODUCTS_BY_NAME,
+    "search_products": PRODUCTS_MATCHING_COVER,
+    "lookup_products": PRODUCTS_NAMED_BY_REQUESTS,
+    "recent_movements": LATEST_MOVEMENTS,
+    "recent_sales": LATEST_SALES,
+    "recent_logs": LATEST_BATCH_LOGS,
+    "trailing_days": SALES_LAST_7_DAYS,
+    "table_stats": LEDGER_TABLE_COUNTS,
+    "add_calculated_fields": PRODUCTS_WITH_DERIVED_FIELDS,
+    "insights": WEEK_INSIGHTS,
+    "combo_components": SEEN_BUNDLE_COMPONENTS,
+    "standardize_inventory": STANDARD_INVENTORY_COLUMNS,
 }
