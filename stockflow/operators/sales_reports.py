@@ -161,3 +161,17 @@ def movement_summary(movements: DataFrame, products: DataFrame, as_of, days: int
         .select("msku", "product_name", "movement_type", "total_movement", "movement_count")
         .orderBy(F.desc("total_movement"), "msku", "movement_type")
     )
+
+
+def weekly_sales_by_shop(mapped: DataFrame, export_files: DataFrame) -> DataFrame:
+    """Units per shop, week (Monday of the sale date's week) and master code, from the
+    rows that move stock. A shop is the seller account a file was exported from."""
+    shops = export_files.select("file_id", "shop")
+    rows = deductible_any(mapped).where(
+        F.col("sale_date").isNotNull() & F.col("msku").isNotNull() & (F.col("msku") != ""))
+    return (
+        rows.join(shops, "file_id")
+        .groupBy("shop", F.date_trunc("week", "sale_date").cast("date").alias("week_start"),
+                 "msku")
+        .agg(units().alias("quantity"))
+    )

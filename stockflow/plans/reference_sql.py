@@ -618,6 +618,14 @@ STANDARD_INVENTORY_COLUMNS = f"""
 SELECT row_no, msku, product_name, coalesce({_number('opening_stock')}, 0.0) AS stock
 FROM inventory_sheet"""
 
+WEEKLY_SHOP_UNITS = _query(_MAPPED_CTE, """
+SELECT e.shop, CAST(date_trunc('week', m.sale_date) AS DATE) AS week_start, m.msku,
+  CAST(coalesce(sum(m.quantity), 0) AS BIGINT) AS quantity
+FROM mapped m JOIN export_files e ON m.file_id = e.file_id
+WHERE m.product_type IN ('Single', 'Combo_Component') AND m.sale_date IS NOT NULL
+  AND m.msku IS NOT NULL AND m.msku <> ''
+GROUP BY e.shop, date_trunc('week', m.sale_date), m.msku""")
+
 REFERENCE_SQL = {
     "detect_platform": DETECTED_PLATFORMS,
     "normalize_order_lines": NORMALIZED_ORDER_LINES,
@@ -688,4 +696,5 @@ REFERENCE_SQL = {
     "insights": WEEK_INSIGHTS,
     "combo_components": SEEN_BUNDLE_COMPONENTS,
     "standardize_inventory": STANDARD_INVENTORY_COLUMNS,
+    "weekly_sales_by_shop": WEEKLY_SHOP_UNITS,
 }

@@ -58,6 +58,12 @@ def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
                                new_run_dir(spark, "combo_report"))
 
 
+def weekly_sales_by_shop(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per shop, week and master code."""
+    ws = Workspace(spark, folder)
+    return sales.weekly_sales_by_shop(ws.mapped, ws.export_files)
+
+
 def pivot_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Units by sale date and marketplace, gaps as zero."""
     return sales.pivot_sum(Workspace(spark, folder).mapped)

@@ -50,6 +50,7 @@ def test_post_movements_chain_and_rejects(spark):
 
 def test_post_movements_law_on_tables(spark, data_dir):
     m = ledger_jobs.post_movements(spark, f"{data_dir}/odd")
+    assert m.count() == ledger_jobs.posted_movements(spark, f"{data_dir}/odd").count()
     rows = sorted(m.select("msku", "seq", "stock_before", "stock_after").collect())
     for prev, cur in zip(rows, rows[1:]):
         if prev.msku == cur.msku:
