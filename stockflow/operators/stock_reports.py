@@ -33,30 +33,23 @@ def count_rows(df: DataFrame):
     return F.count(F.lit(1))
 
 
-def fold_metrics(metrics: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One row from several one-row, one-column aggregates, each named as given and
-    evaluated as a scalar subquery."""
-    spark = metrics[0][1].sparkSession
-    return spark.range(1).select(*[
-        df.select(df.columns[0]).scalar().cast("long").alias(name) for name, df in metrics
-    ])
-
-
 def dashboard_kpis(inventory_sheet: DataFrame, combo_map: DataFrame, sku_sheet: DataFrame,
                    applied: DataFrame) -> DataFrame:
     """Products, bundles, mapping rows, and sheet rows with stock below 10 and below 0."""
-    stock = applied.agg(
+    def scalar_count(df):
+        return df.agg(count_rows(df)).scalar()
+
+    # The deducted stock is the heavy input: one aggregate row, with the sheet counts
+    # attached as scalar subqueries.
+    return applied.agg(
         F.count_if(F.col("current_stock") < 10).alias("low_stock_count"),
         F.count_if(F.col("current_stock") < 0).alias("negative_stock_count"),
+    ).select(
+        scalar_count(inventory_sheet).alias("total_products"),
+        scalar_count(combo_map).alias("total_combos"),
+        scalar_count(sku_sheet).alias("total_mappings"),
+        "low_stock_count", "negative_stock_count",
     )
-    folded = fold_metrics([
-        ("total_products", inventory_sheet.agg(count_rows(inventory_sheet))),
-        ("total_combos", combo_map.agg(count_rows(combo_map))),
-        ("total_mappings", sku_sheet.agg(count_rows(sku_sheet))),
-        ("low_stock_count", stock.select("low_stock_count")),
-        ("negative_stock_count", stock.select("negative_stock_count")),
-    ])
-    return folded
 
 
 def stock_distribution(applied: DataFrame) -> DataFrame:
@@ -175,16 +168,16 @@ def inventory_status(products: DataFrame) -> DataFrame:
 
 def overview_stats(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Products, sales records, marketplaces sold on, and products with stock under 50."""
-    prod = products.agg(F.count(F.lit(1)).alias("products"),
-                        F.count_if(F.col("current_stock") < 50).alias("low_stock"))
-    sold = sales.agg(F.count(F.lit(1)).alias("sales"),
-                     F.count_distinct("platform").alias("platforms"))
-    return fold_metrics([
-        ("products", prod.select("products")),
-        ("sales", sold.select("sales")),
-        ("platforms", sold.select("platforms")),
-        ("low_stock", prod.select("low_stock")),
-    ])
+    prod = products.agg(F.struct(F.count(F.lit(1)).alias("products"),
+                                 F.count_if(F.col("current_stock") < 50).alias("low_stock"))
+                        .alias("p"))
+    p = prod.scalar()
+    # Sales are the heavy input: one aggregate row, the product counts attached as one
+    # scalar subquery.
+    return sales.agg(F.count(F.lit(1)).alias("sales"),
+                     F.count_distinct("platform").alias("platforms")).select(
+        p.getField("products").alias("products"), "sales", "platforms",
+        p.getField("low_stock").alias("low_stock"))
 
 
 def table_stats(tables: list[tuple[str, DataFrame]], sales_name: str = "sales_records") -> DataFrame:
