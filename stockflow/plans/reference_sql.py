@@ -77,7 +77,9 @@ shipments AS (
   WHERE platform <> 'Amazon'
      OR coalesce(event_type = 'Shipments' AND disposition = 'SELLABLE', false))"""
 
-_MAPPED_CTE = _NORMALIZED_CTE + """,
+def _mapping_ctes(lines: str) -> str:
+    """Bundle and code maps, then the mapped rows of the CTE named `lines`, and deltas."""
+    return _NORMALIZED_CTE + """,
 combo_cells AS (
   SELECT combo, row_no,
     list_filter([sku1, sku2, sku3, sku4, sku5, sku6, sku7, sku8, sku9, sku10, sku11, sku12,
@@ -92,17 +94,17 @@ sku_map AS (
 combo_rows AS (
   SELECT s.*, CAST(u.pos AS INTEGER) AS component_pos, s.sku AS original_sku,
          u.component AS msku, 'Combo_Component' AS product_type
-  FROM shipments s JOIN combo_map c ON s.sku = c.combo_sku,
+  FROM {lines} s JOIN combo_map c ON s.sku = c.combo_sku,
        LATERAL (SELECT unnest(c.components) AS component,
                        unnest(range(1, len(c.components) + 1)) AS pos) u),
 single_rows AS (
   SELECT s.*, 0 AS component_pos, NULL AS original_sku, m.msku, 'Single' AS product_type
-  FROM shipments s JOIN sku_map m ON s.sku = m.sku
+  FROM {lines} s JOIN sku_map m ON s.sku = m.sku
   WHERE s.sku NOT IN (SELECT combo_sku FROM combo_map)),
 unknown_rows AS (
   SELECT s.*, 0 AS component_pos, NULL AS original_sku, 'Mapping Not Found' AS msku,
          'Unknown' AS product_type
-  FROM shipments s
+  FROM {lines} s
   WHERE s.sku NOT IN (SELECT combo_sku FROM combo_map) AND s.sku NOT IN (SELECT sku FROM sku_map)),
 mapped AS (
   SELECT * FROM combo_rows UNION ALL SELECT * FROM single_rows UNION ALL SELECT * FROM unknown_rows),
@@ -112,7 +114,10 @@ deltas AS (
   WHERE product_type IN ('Single', 'Combo_Component') AND msku IS NOT NULL AND msku <> ''
   GROUP BY file_id, msku),
 merged AS (
-  SELECT msku, CAST(sum(quantity_sold) AS BIGINT) AS quantity_sold FROM deltas GROUP BY msku)"""
+  SELECT msku, CAST(sum(quantity_sold) AS BIGINT) AS quantity_sold FROM deltas GROUP BY msku)""".replace("{lines}", lines)
+
+
+_MAPPED_CTE = _mapping_ctes("shipments")
 
 _APPLIED_CTE = _MAPPED_CTE + f""",
 sheet_stock AS (
@@ -626,6 +631,119 @@ WHERE m.product_type IN ('Single', 'Combo_Component') AND m.sale_date IS NOT NUL
   AND m.msku IS NOT NULL AND m.msku <> ''
 GROUP BY e.shop, date_trunc('week', m.sale_date), m.msku""")
 
+PRODUCTS_BY_STOCK_TIER = _query(_LEDGER_CTE, """
+SELECT product_name, msku, current_stock,
+  CASE WHEN current_stock < 50 THEN 'Low' WHEN current_stock < 100 THEN 'Medium' ELSE 'High' END
+    AS stock_status
+FROM posted""")
+
+QUESTION_INTENTS = """
+SELECT question_id,
+  CASE WHEN question IS NULL THEN 'unresolved'
+       WHEN q SIMILAR TO '.*(top|best|highest|most).*' THEN
+         CASE WHEN q SIMILAR TO '.*(selling|sold|sales).*' THEN 'top_selling' ELSE 'unresolved' END
+       WHEN q SIMILAR TO '.*(low stock|stock level|inventory).*' THEN 'below_buffer'
+       WHEN q SIMILAR TO '.*(platform|amazon|flipkart|meesho).*' THEN 'platform_sales'
+       WHEN q SIMILAR TO '.*(negative|shortage).*' THEN 'negative_stock'
+       WHEN q SIMILAR TO '.*(movement|flow).*' THEN 'movement_summary'
+       ELSE 'table_stats' END AS intent,
+  CASE WHEN question IS NULL THEN NULL
+       WHEN q SIMILAR TO '.*(top|best|highest|most).*' THEN
+         CASE WHEN q SIMILAR TO '.*(selling|sold|sales).*' THEN 'bar' END
+       WHEN q SIMILAR TO '.*(low stock|stock level|inventory).*' THEN 'table'
+       WHEN q SIMILAR TO '.*(platform|amazon|flipkart|meesho).*' THEN 'pie'
+       WHEN q SIMILAR TO '.*(negative|shortage).*' THEN 'table'
+       WHEN q SIMILAR TO '.*(movement|flow).*' THEN 'stacked_bar'
+       ELSE 'metric' END AS chart_type,
+  CASE WHEN question IS NULL THEN NULL
+       WHEN q SIMILAR TO '.*(top|best|highest|most).*' THEN
+         CASE WHEN q SIMILAR TO '.*(selling|sold|sales).*'
+              THEN 'Top Selling Products (Last 30 Days)' END
+       WHEN q SIMILAR TO '.*(low stock|stock level|inventory).*' THEN 'Low Stock Products'
+       WHEN q SIMILAR TO '.*(platform|amazon|flipkart|meesho).*'
+         THEN 'Sales by Platform (Last 30 Days)'
+       WHEN q SIMILAR TO '.*(negative|shortage).*' THEN 'Products with Negative Stock'
+       WHEN q SIMILAR TO '.*(movement|flow).*' THEN 'Inventory Movements (Last 7 Days)'
+       ELSE 'Total Products' END AS title
+FROM (SELECT question_id, question, lower(question) AS q FROM questions)"""
+
+STOCK_SNAPSHOT = _query(_APPLIED_CTE, """
+SELECT k.msku, o.opening_stock, CAST(coalesce(m.quantity_sold, 0) AS BIGINT) AS quantity_sold,
+  o.opening_stock - coalesce(m.quantity_sold, 0) AS current_stock, w.warning
+FROM (SELECT msku FROM merged UNION SELECT msku FROM inventory_sheet) k
+LEFT JOIN (SELECT msku, arg_min(opening_stock, row_no) AS opening_stock FROM applied
+           WHERE msku IS NOT NULL GROUP BY msku) o ON k.msku = o.msku
+LEFT JOIN merged m ON k.msku = m.msku
+LEFT JOIN warned w ON k.msku = w.msku
+WHERE k.msku IS NOT NULL AND k.msku <> ''""", """
+first_new AS (
+  SELECT msku, arg_min(current_stock, row_no) AS new_stock
+  FROM applied WHERE msku IS NOT NULL GROUP BY msku),
+warned AS (
+  SELECT m.msku, CASE WHEN f.msku IS NULL THEN 'not_found' WHEN f.new_stock < 0 THEN 'negative'
+                      WHEN f.new_stock < 5 THEN 'low' END AS warning
+  FROM merged m LEFT JOIN first_new f ON m.msku = f.msku)""")
+
+_SCANNED = """
+scanned AS (
+  SELECT file_id, regexp_extract(file_path, '[^/]*$') AS file_name FROM export_files
+  WHERE regexp_extract(file_path, '[^/]*$') LIKE '%.csv'
+    AND NOT starts_with(regexp_extract(file_path, '[^/]*$'), 'Mapped_')
+    AND NOT ends_with(regexp_extract(file_path, '[^/]*$'), '_Mapped_Enhanced.csv'))"""
+
+DESKTOP_UNITS = _query(_mapping_ctes("valid"), """
+SELECT m.file_id, s.file_name, m.msku, CAST(coalesce(sum(m.quantity), 0) AS BIGINT) AS quantity
+FROM mapped m JOIN scanned s ON m.file_id = s.file_id
+WHERE m.msku IS NOT NULL AND m.msku <> ''
+GROUP BY m.file_id, s.file_name, m.msku""", _SCANNED)
+
+DESKTOP_UPDATE_LOG_ROWS = _query(_mapping_ctes("valid"), """
+SELECT TIMESTAMP '2025-07-05 00:00:00' AS logged_at, s.file_name AS source_file, m.msku,
+  CAST(coalesce(sum(m.quantity), 0) AS BIGINT) AS quantity_sold
+FROM mapped m JOIN scanned s ON m.file_id = s.file_id
+WHERE m.product_type IN ('Single', 'Combo_Component') AND m.msku IS NOT NULL AND m.msku <> ''
+GROUP BY s.file_name, m.msku""", _SCANNED)
+
+SALE_MOVEMENT_CHAIN = _query(_LEDGER_CTE, """
+SELECT batch_id, msku, quantity_change, CAST(stock_before AS BIGINT) AS stock_before,
+  CAST(stock_before + quantity_change AS BIGINT) AS stock_after, batch_id AS reference_id,
+  'Sales from ' || file_name AS notes
+FROM (
+  SELECT b.batch_id, b.msku, b.quantity_change, e.file_name,
+    b.start_stock + coalesce(sum(b.quantity_change) OVER (
+      PARTITION BY b.msku ORDER BY e.uploaded_at, e.file_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stock_before
+  FROM (SELECT s.batch_id, s.msku, CAST(-sum(s.quantity) AS BIGINT) AS quantity_change,
+               any_value(p.current_stock) AS start_stock
+        FROM sales s JOIN products p ON s.msku = p.msku GROUP BY s.batch_id, s.msku) b
+  JOIN (SELECT CAST(file_id AS VARCHAR) AS batch_id, file_id, uploaded_at,
+               regexp_extract(file_path, '[^/]*$') AS file_name FROM export_files) e
+    ON b.batch_id = e.batch_id)""")
+
+MAPPED_FILE_SUMMARY = _query(_MAPPED_CTE, """
+SELECT m.file_id, 'processed_' || regexp_extract(e.file_path, '[^/]*$') AS output_file,
+  count(*) AS row_count, bool_or(m.product_type = 'Combo_Component') AS has_original_sku,
+  CAST(len(string_split(e.header, ',')) + 3
+       + CASE WHEN bool_or(m.product_type = 'Combo_Component') THEN 1 ELSE 0 END AS INTEGER)
+    AS columns_written
+FROM mapped m JOIN export_files e ON m.file_id = e.file_id
+GROUP BY m.file_id, e.file_path, e.header""")
+
+BUNDLE_REPORT_TEXT = _query(_MAPPED_CTE, """
+SELECT combo_sku, array_to_string(components, '; ') AS components,
+  CAST(len(components) AS VARCHAR) AS component_count
+FROM combo_map""")
+
+MASTER_TABLE_SIZES = _query(_PRODUCTS_CTE.strip(), """
+SELECT * FROM (VALUES
+  ('products', (SELECT count(*) FROM products)),
+  ('sku_mappings', (SELECT count(*) FROM (SELECT DISTINCT sku, msku FROM sku_sheet
+      WHERE sku IS NOT NULL AND sku <> '' AND msku IS NOT NULL AND msku <> ''))),
+  ('combo_products', (SELECT count(DISTINCT combo) FROM combo_sheet
+      WHERE combo IS NOT NULL AND combo <> '')),
+  ('combo_components', (SELECT count(*) FROM combo_resolved))
+) t(table_name, row_count)""", _COMBO_RESOLVED)
+
 REFERENCE_SQL = {
     "detect_platform": DETECTED_PLATFORMS,
     "normalize_order_lines": NORMALIZED_ORDER_LINES,
@@ -697,4 +815,13 @@ REFERENCE_SQL = {
     "combo_components": SEEN_BUNDLE_COMPONENTS,
     "standardize_inventory": STANDARD_INVENTORY_COLUMNS,
     "weekly_sales_by_shop": WEEKLY_SHOP_UNITS,
+    "inventory_status": PRODUCTS_BY_STOCK_TIER,
+    "tag_question_intent": QUESTION_INTENTS,
+    "process_order_batch": STOCK_SNAPSHOT,
+    "desktop_folder_reports": DESKTOP_UNITS,
+    "append_update_log": DESKTOP_UPDATE_LOG_ROWS,
+    "ingest_sales_batch": SALE_MOVEMENT_CHAIN,
+    "write_mapped_orders": MAPPED_FILE_SUMMARY,
+    "export_report_csv": BUNDLE_REPORT_TEXT,
+    "load_master_data": MASTER_TABLE_SIZES,
 }
