@@ -13,20 +13,10 @@ from stockflow.operators.windows import running_total_before
 
 PRODUCT_NOT_FOUND = "Product not found"
 
-SALES_RECORD_COLUMNS = [
-    "batch_id", "row_no", "component_pos", "order_id", "platform", "original_sku", "msku",
-    "quantity", "sale_date", "product_type", "processed_at", "customer_state",
-    "fulfillment_center", "event_type", "disposition",
-]
 MOVEMENT_COLUMNS = [
     "seq", "msku", "movement_type", "quantity_change", "stock_before", "stock_after",
     "reference_id", "notes", "movement_date", "created_at",
 ]
-LOG_COLUMNS = [
-    "batch_id", "file_name", "platform", "total_records", "successful_records",
-    "failed_records", "status", "processing_time",
-]
-
 
 def as_timestamp(value):
     if isinstance(value, str):

@@ -28,8 +28,8 @@ INVENTORY_BANDS = {
 }
 
 
-def count_rows(df: DataFrame):
-    """Row count of df as an aggregate column."""
+def count_rows():
+    """Row count as an aggregate column."""
     return F.count(F.lit(1))
 
 
@@ -37,7 +37,7 @@ def dashboard_kpis(inventory_sheet: DataFrame, combo_map: DataFrame, sku_sheet:
                    applied: DataFrame) -> DataFrame:
     """Products, bundles, mapping rows, and sheet rows with stock below 10 and below 0."""
     def scalar_count(df):
-        return df.agg(count_rows(df)).scalar()
+        return df.agg(count_rows()).scalar()
 
     # The deducted stock is the heavy input: one aggregate row, with the sheet counts
     # attached as scalar subqueries.
