@@ -96,10 +96,20 @@ def normalize_order_lines(raw: DataFrame, platforms: DataFrame, *,
     and truncated toward zero (NULL when not a number). With carry_raw, every raw text
     column rides along unchanged as raw_<name>, for writing the line back out."""
 
+    used = ["fnsku", "msku", "sku", "quantity", "order_date", "ordered_on", "date",
+            "sub_order_no", "order_id", "reference_id", "reason_for_credit_entry",
+            "order_state", "customer_state", "state", "event_type", "disposition",
+            "fulfillment_center"]
+    accepted = dimension(platforms.where(F.col("sku_column").isNotNull()))
+    raw_cols = [F.col(c).alias(RAW_PREFIX + c) for c in ORDER_TEXT_COLUMNS] if carry_raw else []
+    # Null tokens are cleared once per field; the parsing below reads the cleared fields.
+    cleared = raw.join(accepted, "file_id").select(
+        "file_id", "row_no", "platform", "sku_column", "has_quantity",
+        *[null_tokens_to_null(c).alias(c) for c in used], *raw_cols)
+
     def t(name):
-        return null_tokens_to_null(name)
+        return F.col(name)
 
-    accepted = dimension(platforms.where(F.col("sku_column").isNotNull()))
     sku = (
         F.when(F.col("sku_column") == "FNSKU", t("fnsku"))
         .when(F.col("sku_column") == "MSKU", t("msku"))
@@ -125,8 +135,8 @@ def normalize_order_lines(raw: DataFrame, platforms: DataFrame, *,
     if with_fulfillment_center:
         out.append(_by_platform(None, None, t("fulfillment_center")).alias("fulfillment_center"))
     if carry_raw:
-        out += [F.col(c).alias(RAW_PREFIX + c) for c in ORDER_TEXT_COLUMNS]
-    return raw.join(accepted, "file_id").select(*out)
+        out += [F.col(RAW_PREFIX + c) for c in ORDER_TEXT_COLUMNS]
+    return cleared.select(*out)
 
 
 def filter_valid_lines(lines: DataFrame) -> DataFrame:
