@@ -8,6 +8,7 @@ once as CTE text and composed into the queries below.
 from __future__ import annotations
 
 from stockflow.functions.text import NULL_TOKENS
+from stockflow.sources.layouts import ORDER_TEXT_COLUMNS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 _NUMBER = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
@@ -744,6 +745,27 @@ SELECT * FROM (VALUES
   ('combo_components', (SELECT count(*) FROM combo_resolved))
 ) t(table_name, row_count)""", _COMBO_RESOLVED)
 
+_LINE_TEXT = ", ".join(ORDER_TEXT_COLUMNS)
+
+REPEATED_UPLOADS = f"""
+WITH lines AS (
+  SELECT * FROM meesho_lines
+  UNION ALL BY NAME SELECT * FROM flipkart_lines
+  UNION ALL BY NAME SELECT * FROM amazon_lines),
+files AS (
+  SELECT file_id, count(*) AS line_count,
+    list_sort(list(to_json(struct_pack({_LINE_TEXT})))) AS content
+  FROM lines GROUP BY file_id),
+placed AS (
+  SELECT f.*, e.file_path, e.uploaded_at FROM files f JOIN export_files e ON f.file_id = e.file_id),
+firsts AS (
+  SELECT content, arg_min(file_id, (uploaded_at, file_id)) AS original_file_id,
+         count(*) AS copies
+  FROM placed GROUP BY content)
+SELECT p.file_id, p.file_path, p.uploaded_at, p.line_count, f.original_file_id, f.copies
+FROM placed p JOIN firsts f ON p.content = f.content
+WHERE p.file_id <> f.original_file_id"""
+
 REFERENCE_SQL = {
     "detect_platform": DETECTED_PLATFORMS,
     "normalize_order_lines": NORMALIZED_ORDER_LINES,
@@ -824,4 +846,5 @@ REFERENCE_SQL = {
     "write_mapped_orders": MAPPED_FILE_SUMMARY,
     "export_report_csv": BUNDLE_REPORT_TEXT,
     "load_master_data": MASTER_TABLE_SIZES,
+    "duplicate_uploads": REPEATED_UPLOADS,
 }
