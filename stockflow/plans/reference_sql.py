@@ -349,7 +349,7 @@ SELECT CAST(m.file_id AS VARCHAR) AS batch_id, regexp_extract(e.file_path, '[^/]
   count(*) - count(m.quantity) AS failed_records,
   CASE WHEN count(*) = count(m.quantity) THEN 'Success'
        WHEN count(m.quantity) > 0 THEN 'Partial' ELSE 'Failed' END AS status,
-  0.0 AS processing_time
+  CAST(0.0 AS DOUBLE) AS processing_time
 FROM mapped m JOIN export_files e ON m.file_id = e.file_id JOIN platforms p ON m.file_id = p.file_id
 GROUP BY m.file_id, e.file_path, p.platform""")
 
@@ -545,7 +545,7 @@ SELECT CAST(m.file_id AS VARCHAR) AS batch_id, regexp_extract(e.file_path, '[^/]
   count(*) - count(m.quantity) AS failed_records,
   CASE WHEN count(*) = count(m.quantity) THEN 'Success'
        WHEN count(m.quantity) > 0 THEN 'Partial' ELSE 'Failed' END AS status,
-  0.0 AS processing_time, e.uploaded_at
+  CAST(0.0 AS DOUBLE) AS processing_time, e.uploaded_at
 FROM mapped m JOIN export_files e ON m.file_id = e.file_id JOIN platforms p ON m.file_id = p.file_id
 GROUP BY m.file_id, e.file_path, p.platform, e.uploaded_at
 ORDER BY e.uploaded_at DESC, m.file_id DESC LIMIT 50""")
