@@ -16,6 +16,7 @@ def round2(x: Column) -> Column:
 
 
 def revenue(total_sold: Column, unit_price: Column) -> Column:
+    """Units sold times unit price."""
     return total_sold * unit_price
 
 
@@ -25,6 +26,7 @@ def profit_margin(unit_cost: Column, selling_price: Column) -> Column:
 
 
 def stock_change(current: Column, opening: Column) -> Column:
+    """Stock now minus opening stock."""
     return current - opening
 
 
@@ -50,6 +52,7 @@ def add_calculated_fields(df: DataFrame) -> DataFrame:
 
 
 def as_date(value) -> Column:
+    """A date literal column from a date, ISO text, or a column passed through."""
     if isinstance(value, Column):
         return value
     if isinstance(value, str):

@@ -19,6 +19,7 @@ MOVEMENT_COLUMNS = [
 ]
 
 def as_timestamp(value):
+    """A timestamp without zone as a literal column (ISO text or datetime)."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     return F.lit(value).cast("timestamp_ntz")

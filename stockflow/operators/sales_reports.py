@@ -113,6 +113,7 @@ def platform_sales(sales: DataFrame, as_of, days: int | None = 30) -> DataFrame:
 
 
 def sales_per_msku(sales: DataFrame) -> DataFrame:
+    """Sales records and units per master code, aggregated before any join."""
     return sales.groupBy("msku").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("quantity").alias("total_sold"))
 

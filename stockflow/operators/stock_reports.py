@@ -135,11 +135,13 @@ def search_products(products: DataFrame, term: str = "cover", limit: int = 100)
 
 
 def low_stock(products: DataFrame, threshold: int = 10) -> DataFrame:
+    """Products whose current stock is below the threshold (zero and negative included)."""
     return products.where(F.col("current_stock") < threshold).select(
         "msku", "product_name", "current_stock")
 
 
 def negative_stock(products: DataFrame) -> DataFrame:
+    """Products with negative stock, lowest first, with their opening stock."""
     return products.where(F.col("current_stock") < 0).select(
         "product_name", "msku", "current_stock", "opening_stock"
     ).orderBy("current_stock", "msku")
@@ -154,12 +156,14 @@ def below_buffer(products: DataFrame) -> DataFrame:
 
 
 def top_stocked(products: DataFrame, limit: int = 10) -> DataFrame:
+    """The `limit` products with the most stock, ties by msku."""
     return products.select(
         "product_name", "msku", "current_stock", "selling_price", "category"
     ).orderBy(F.desc("current_stock"), "msku").limit(limit)
 
 
 def inventory_status(products: DataFrame) -> DataFrame:
+    """Every product with its stock tier, lowest stock first."""
     return products.select(
         "product_name", "msku", "current_stock",
         stock_tier(F.col("current_stock")).alias("stock_status"),

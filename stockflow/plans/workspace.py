@@ -23,6 +23,8 @@ DEFAULT_RUN_AT = dt.datetime(2025, 7, 5, 0, 0, 0)
 
 
 class Workspace:
+    """The tables of one folder and the frames derived from them, built lazily once."""
+
     def __init__(self, spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                  run_at=DEFAULT_RUN_AT):
         self.spark = spark

@@ -40,6 +40,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def new_version() -> str:
+    """A version id that sorts by creation time."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:6]
 
 
@@ -99,6 +100,7 @@ def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at path, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
     except Exception:
