@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import decontamination, piece_encoding, token_counts
+from stockflow.llm import (
+    decontamination, feistel_shards, host_reputation, piece_encoding, quality_rules, token_counts,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +47,47 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(piece_encoding.decoded(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document; a fifth of the labels is held out of the fit."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality_rules.scored(_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= quality_rules.GOOD_FROM).cast("int").alias("predicted"))
+
+
+def shuffled_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+    """Shard and slot of each document; shards differ by one document at most."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = feistel_shards.shuffled(rows, ["doc_id", "size", "text_crc32"], shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+URL_RULES = [host_reputation.Rule("allow", "com", "/"), host_reputation.Rule("block", "example.com", "/en/"),
+             host_reputation.Rule("allow", "www.example.com", "/en/"), host_reputation.Rule("block", "net", "/es/"),
+             host_reputation.Rule("block", "net", "/fr/")]
+#: Characters of a document's first line that a page shows as its title.
+TITLE_LENGTH = 60
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on each page's url, by rules or by the quality of labelled texts on its host.
+
+    A page shows the opening of its text as its title, which leads to the labelled documents that
+    begin so; their mean quality is the page's outcome.
+    """
+    pages = _table(spark, folder, "pages")
+    opening = F.left(F.substring_index("text", "\n", 1), F.lit(TITLE_LENGTH))
+    quality = (_table(spark, folder, "documents").join(_table(spark, folder, "labels"), "doc_id")
+               .groupBy(opening.alias("title")).agg(F.avg("quality").alias("good")))
+    title = F.regexp_extract("html", "<h1>([^<]*)</h1>", 1)
+    for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
+        title = F.replace(title, F.lit(entity), F.lit(character))
+    outcomes = pages.select("url", title.alias("title")).join(quality, "title").select("url", "good")
+    return host_reputation.judged(pages.select("page_id", "url"), outcomes, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
