@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import (
-    decontamination, feistel_shards, host_reputation, piece_encoding, quality_rules, token_counts,
+    decontamination, feistel_shards, host_reputation, parity_join, piece_encoding, quality_rules, token_counts,
 )
 
 
@@ -91,3 +91,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     outcomes = pages.select("url", title.alias("title")).join(quality, "title").select("url", "good")
     return host_reputation.judged(pages.select("page_id", "url"), outcomes, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shingle count and the least doc_id that near copies lead to."""
+    return parity_join.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
