@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import components
@@ -45,7 +45,7 @@ LANES = "bucket int, keys array<long>, nodes array<long>"
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """By slices of texts: first row, set sizes, and all members in row order."""
-    for row, offsets, hashes in slices(texts, byte_table(WHITE_SPACE, lower=True)):
+    for row, offsets, hashes, _ in slices(texts, byte_table(WHITE_SPACE, lower=True)):
         count = np.diff(offsets)
         owner = np.repeat(np.arange(len(count)), count)
         runs = windows(hashes, SHINGLE)
@@ -165,36 +165,53 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"key": keys[shared], "node": nodes[shared]})
 
 
+def _distance() -> Column:
+    """Bits in which sketch_a and sketch_b differ."""
+    return F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, x: total + x)
+
+
+def _side(rows: DataFrame, side: str, columns: list[str]) -> DataFrame:
+    """The rows as one side of pairs: node becomes a or b, other columns get its name at the end."""
+    return rows.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
+
+
+def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that their short sketches let through."""
+    sides = [_side(sets, x, ["size", "sketch"]) for x in ("a", "b")]
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(
+        9 * _distance() <= F.col("size_a") + F.col("size_b")).select("a", "b")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets have a similarity of 0.8 or more."""
-    sides = [sets.select(F.col("node").alias(x), F.col("members").alias(f"members_{x}")) for x in ("a", "b")]
+    sides = [_side(sets, x, ["members"]) for x in ("a", "b")]
     common = F.size(F.array_intersect("members_a", "members_b"))
     union = F.size("members_a") + F.size("members_b") - common
     return pairs.join(sides[0], "a").join(sides[1], "b").where(100 * common >= 80 * union).select("a", "b")
 
 
-def _across(lanes: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
+def _across(lanes: DataFrame, kept: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of nodes in different components that may be similar.
 
-    `lanes` has key, node, band, size and spare: in how many of its shared lanes a node may still
-    differ from a partner. Any spare + 1 of them must include one that the partner has.
+    `lanes` has key, band and node. `kept` says by node and band in how many of its shared lanes a
+    node may still differ from a partner: any spare + 1 of them must include one of the partner's.
     """
-    ranks = parts.groupBy("component").agg(F.count("*").alias("nodes"))
-    ranked = parts.join(ranks, "component").select("node", F.struct("nodes", "component").alias("rank"))
-    known = lanes.join(ranked, "node", "left").withColumn(
-        "rank", F.coalesce("rank", F.struct(F.lit(1).cast("long").alias("nodes"), F.col("node").alias("component"))))
+    sizes = parts.groupBy("component").agg(F.count("*").alias("nodes"))
+    ranks = parts.join(sizes, "component").select("node", F.struct("nodes", "component").alias("rank"))
+    alone = F.struct(F.lit(1).cast("long").alias("nodes"), F.col("node").alias("component"))
+    known = lanes.select("key", "band", "node").join(ranks, "node", "left").withColumn("rank", F.coalesce("rank", alone))
     tops = known.groupBy("key").agg(F.max("rank").alias("top"), F.min("rank").alias("least"), F.count("*").alias("uses"))
-    known = known.join(tops, "key")
-    rarest = F.row_number().over(Window.partitionBy("node", "band").orderBy("uses", "key"))
-    asking = known.withColumn("nth", rarest).where("nth <= spare + 1 AND rank < top")
-    short = sets.select("node", "sketch")
-    sides = [x.join(short, "node").select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "rank", "sketch")])
-             for side, x in (("a", asking), ("b", known.where("least < top")))]
-    distance = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                           F.lit(0), lambda total, x: total + x)
-    return (sides[0].join(sides[1], "key").where("rank_a < rank_b")
-            .where(9 * distance <= F.col("size_a") + F.col("size_b"))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    # Few lanes lead from one component to another. Nodes without such a lane need not ask.
+    mixed_lanes = known.join(tops.where("least < top"), "key").checkpoint()
+    askers = mixed_lanes.where("rank < top").select("node", "band").distinct()
+    asking = known.join(askers, ["node", "band"]).join(tops, "key").join(kept, ["node", "band"])
+    nth = F.row_number().over(Window.partitionBy("node", "band").orderBy("uses", "key"))
+    asking = asking.withColumn("nth", nth).where("nth <= spare + 1 AND rank < top")
+    sides = [_side(rows.select("node", "key", "rank").join(sets.select("node", "size", "sketch"), "node"), x,
+                   ["key", "size", "rank", "sketch"]) for x, rows in (("a", asking), ("b", mixed_lanes))]
+    return (sides[0].join(sides[1], F.col("key_a") == F.col("key_b")).where("rank_a < rank_b")
+            .where(9 * _distance() <= F.col("size_a") + F.col("size_b")).select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -212,15 +229,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     alone = F.when(F.col("band") == own_band, F.col("own")).otherwise(F.col("below")) - F.col("shared")
     kept = (lanes.groupBy("node", "band").agg(F.count("*").alias("shared")).join(nodes, "node")
             .withColumn("alone", alone).withColumn("spare", F.floor(F.col("size") / 4) - F.col("alone"))
-            .where("spare >= 0").select("node", "band", "size", "alone", "spare", "first"))
-    live = lanes.join(kept, ["node", "band"]).checkpoint()
-    names = live.select(F.col("first").alias("key"), "node").distinct()
+            .where("spare >= 0").select("node", "band", "alone", "spare", "first").checkpoint())
+    live = lanes.join(kept.select("node", "band", "alone"), ["node", "band"]).checkpoint()
+    names = kept.select(F.col("first").alias("key"), "node").distinct()
     sets = (texts.join(names, "key").select("node", "text").mapInArrow(
-        _members, "node long, members array<long>, sketch array<long>").dropDuplicates(["node"]).checkpoint())
+        _members, "node long, members array<long>, sketch array<long>")
+        .withColumn("size", F.size("members")).dropDuplicates(["node"]).checkpoint())
     heads = live.groupBy("key").agg(F.min(F.struct("alone", "node"))["node"].alias("b"))
     stars = live.join(heads, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-    links = _linked(stars, sets).checkpoint()
-    more = _linked(_across(live, components(links), sets), sets).checkpoint()
+    links = _linked(_close(stars, sets), sets).checkpoint()
+    more = _linked(_across(live, kept.select("node", "band", "spare"), components(links), sets), sets).checkpoint()
     linked = components(links.union(more)) if not more.isEmpty() else components(links)
     named = nodes.select("node", "first").join(linked, "node", "left")
     least = named.groupBy(F.coalesce("component", "node").alias("part")).agg(F.min("first").alias("component_key"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import (
-    decontamination, feistel_shards, host_reputation, parity_join, piece_encoding, quality_rules, token_counts,
+    decontamination, feistel_shards, host_reputation, parity_join, piece_encoding, quality_rules,
+    repeated_spans, token_counts,
 )
 
 
@@ -96,3 +97,10 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle count and the least doc_id that near copies lead to."""
     return parity_join.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents have."""
+    left = repeated_spans.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace("text", r"[ \t\n\x0B\f\r]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

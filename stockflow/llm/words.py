@@ -61,8 +61,11 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return span_hashes(hashes, starts, starts + size, WORD_BASE)
 
 
-def slices(texts: pa.Array, table: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Groups of whole texts: (first row, word offsets by row, word hashes). Null has no words."""
+def slices(texts: pa.Array, table: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups of whole texts: first row, word offsets by row, word hashes, and their first bytes.
+
+    Bytes are counted from the start of the column. Null has no words.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -77,5 +80,6 @@ def slices(texts: pa.Array, table: np.ndarray) -> Iterator[tuple[int, np.ndarray
         cut[edges] = True
         starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
         ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-        yield row, np.searchsorted(starts, edges), span_hashes(values, starts, ends, BYTE_BASE)
+        yield row, np.searchsorted(starts, edges), span_hashes(values, starts, ends, BYTE_BASE), (
+            starts + offsets[row] - offsets[0])
         row = end
