@@ -28,7 +28,7 @@ from stockflow.llm.words import WHITE_SPACE, byte_table, slices, windows
 
 LENGTH = 13
 #: Bytes of text in one group, and of keys in the lists that one task compares.
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 5_000_000
 GROUP = "_group"
 ASKED = "bucket int, _group int, keys array<long>, owners array<long>"
 ANSWER = "_group int, keys array<long>"
@@ -137,10 +137,10 @@ def kept_texts(column: pa.Array, texts: Texts, removed: np.ndarray) -> pa.Array:
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     ends = np.minimum(np.concatenate([texts.starts[1:], [len(data)]])[:len(texts.starts)], offsets[texts.rows + 1])
-    change = np.zeros(len(data) + 1, np.int64)
-    np.add.at(change, texts.starts[removed], 1)
-    np.add.at(change, ends[removed], -1)
-    keep = np.cumsum(change[:-1]) == 0
+    change = np.zeros(len(data) + 1, np.int8)
+    change[texts.starts[removed]] += 1
+    change[ends[removed]] -= 1
+    keep = np.cumsum(change[:-1], dtype=np.int8) == 0
     sizes = np.concatenate([[0], np.cumsum(keep)])
     return pa.LargeStringArray.from_buffers(
         len(column), pa.py_buffer(sizes[offsets].astype(np.int64)), pa.py_buffer(data[keep].tobytes()))
