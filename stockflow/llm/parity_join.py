@@ -37,7 +37,7 @@ SHINGLE = 5
 #: Sets below this size get a lane for each member.
 SMALL = 32
 BAND_BITS = 5
-SKETCH_BITS = 1024
+SKETCH_BITS = 512
 #: Lane keys that one task compares.
 BUCKET_KEYS = 1_000_000
 LANES = "bucket int, keys array<long>, nodes array<long>"
@@ -203,7 +203,7 @@ def _across(lanes: DataFrame, kept: DataFrame, parts: DataFrame, sets: DataFrame
     known = lanes.select("key", "band", "node").join(ranks, "node", "left").withColumn("rank", F.coalesce("rank", alone))
     tops = known.groupBy("key").agg(F.max("rank").alias("top"), F.min("rank").alias("least"), F.count("*").alias("uses"))
     # Few lanes lead from one component to another. Nodes without such a lane need not ask.
-    mixed_lanes = known.join(tops.where("least < top"), "key").checkpoint()
+    mixed_lanes = known.join(tops.where("least < top").select("key", "top"), "key").checkpoint()
     askers = mixed_lanes.where("rank < top").select("node", "band").distinct()
     asking = known.join(askers, ["node", "band"]).join(tops, "key").join(kept, ["node", "band"])
     nth = F.row_number().over(Window.partitionBy("node", "band").orderBy("uses", "key"))
