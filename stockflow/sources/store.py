@@ -12,10 +12,13 @@ import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+#: Spark's error conditions for a missing folder and for one without data files.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def output_root(spark: SparkSession) -> str:
@@ -59,9 +62,8 @@ def commit_table(df: DataFrame, root: str, name: str, version: str | None = None
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest committed version per table, or None before any commit."""
-    try:
-        log = spark.read.parquet(f"{root}/{COMMITS}")
-    except Exception:
+    log = read_or_none(spark, f"{root}/{COMMITS}")
+    if log is None:
         return None
     return log.groupBy("table_name").agg(
         F.max_by("version", "version").alias("version"),
@@ -71,9 +73,8 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
 def read_version_before(spark: SparkSession, root: str, name: str,
                         version: str) -> DataFrame | None:
     """The latest committed version of a table older than `version`, or None."""
-    try:
-        log = spark.read.parquet(f"{root}/{COMMITS}")
-    except Exception:
+    log = read_or_none(spark, f"{root}/{COMMITS}")
+    if log is None:
         return None
     row = log.where((F.col("table_name") == name) & (F.col("version") < version)) \
         .agg(F.max("version").alias("v")).first()
@@ -100,8 +101,11 @@ def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at path, or None when nothing has been written there yet."""
+    """The Parquet table at path, or None when nothing has been written there yet. Any other
+    failure is raised: a table that can't be read is not an empty one."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
