@@ -140,15 +140,12 @@ def _listed(buckets: int, keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch
 def _lane_lists(buckets: int):
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for _, sizes, members in _sets(_column(batch, "text")):
                 named = np.zeros(len(sizes), np.int64)
                 named[sizes > 0] = _nodes(sizes, members)
-                for lower in (False, True):
-                    found, rows = _lanes(sizes, members, lower)
-                    keys.append(found)
-                    nodes.append(named[rows])
-            yield _listed(buckets, np.concatenate(keys), np.concatenate(nodes))
+                found = [_lanes(sizes, members, lower) for lower in (False, True)]
+                yield _listed(buckets, np.concatenate([keys for keys, _ in found]),
+                              np.concatenate([named[rows] for _, rows in found]))
 
     return listed
 

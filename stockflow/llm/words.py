@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed in one go; bounds the working memory of a task.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
