@@ -27,8 +27,8 @@ MARKER = "▁"
 #: A marked word: its spaces or markers, then all up to the next ones. A new line also begins one.
 MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}\n]*|\n[^ {MARKER}\n]*")
 #: Distinct words that a worker remembers, and characters of text or ids that it splits at a time.
-TABLE_WORDS = 150_000
-GROUP_SIZE = 1_000_000
+TABLE_WORDS = 100_000
+GROUP_SIZE = 250_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
