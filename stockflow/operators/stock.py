@@ -149,8 +149,10 @@ def file_fingerprints(raw_lines: DataFrame) -> DataFrame:
     64-bit line hashes. Equal fingerprints mean the same multiset of lines (up to hash
     collisions); computed by one partial aggregate, so no file is compared with another."""
     text = [c for c in raw_lines.columns if c not in ("file_id",)]
-    h1 = F.xxhash64(*[F.col(c) for c in text])
-    h2 = F.hash(*[F.col(c) for c in text])
+    # Spark's hashes skip nulls, so which fields are null goes in as a field of its own.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in text])
+    h1 = F.xxhash64(nulls, *[F.col(c) for c in text])
+    h2 = F.hash(nulls, *[F.col(c) for c in text])
     return raw_lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum(h1.cast("decimal(38,0)")).cast("string").alias("_h1"),

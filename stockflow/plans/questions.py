@@ -5,6 +5,8 @@ Each function takes a SparkSession and a folder of tables and returns a DataFram
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,34 +46,22 @@ def intent_reports(ws: Workspace, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
 
 
 def answer_question(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Each question with its intent and a summary of the answering report: its row count
-    and its first row as JSON. Each report runs once, however many questions name it."""
+    """Every row, as JSON, of each report that some question asks for, with the number of
+    questions that ask. A question finds its answer by its intent (tag_question_intent), so a
+    report runs and appears once, however many questions name it."""
     ws = Workspace(spark, folder)
-    tagged = tag_question_intent(spark, folder)
-    summaries = None
-    for intent, report in intent_reports(ws, as_of).items():
-        first = report.limit(1).select(F.to_json(F.struct(*report.columns)).alias("first_row"))
-        count = report.agg(F.count(F.lit(1)).alias("row_count"))
-        s = _summary(intent, count, first)
-        summaries = s if summaries is None else summaries.unionByName(s)
-    folded = summaries.groupBy("intent").agg(F.max("row_count").alias("row_count"),
-                                             F.max("first_row").alias("first_row"))
-    answers = tagged.join(folded, "intent", "left")
-    return answers.select(
-        "question_id", "intent", "chart_type", "title",
-        F.when(F.col("intent") != UNRESOLVED, F.coalesce("row_count", F.lit(0)))
-        .cast("long").alias("row_count"),
-        "first_row",
-    )
-
-
-def _summary(intent: str, count: DataFrame, first: DataFrame) -> DataFrame:
-    """Rows (intent, row_count, NULL) and (intent, NULL, first_row), folded by intent
-    later; a union, so all reports plan as one job and share their exchanges."""
-    return count.select(F.lit(intent).alias("intent"), "row_count",
-                        F.lit(None).cast("string").alias("first_row")).unionByName(
-        first.select(F.lit(intent).alias("intent"), F.lit(None).cast("long").alias("row_count"),
-                     "first_row"))
+    asked = tag_question_intent(spark, folder).groupBy("intent", "chart_type", "title").agg(
+        F.count(F.lit(1)).alias("question_count"))
+    return asked.where(F.col("intent") != UNRESOLVED).join(
+        answer_rows(intent_reports(ws, as_of)), "intent")
+
+
+def answer_rows(reports: dict[str, DataFrame]) -> DataFrame:
+    """All rows of all reports as (intent, answer)."""
+    rows = [report.select(F.lit(intent).alias("intent"),
+                          F.to_json(F.struct(*report.columns)).alias("answer"))
+            for intent, report in reports.items()]
+    return reduce(DataFrame.unionByName, rows)
 
 
 SQL_TABLES = ("inventory_sheet", "sku_sheet", "combo_sheet", "stock_movements")

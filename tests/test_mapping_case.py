@@ -70,6 +70,13 @@ def test_map_without_bundles(case, spark):
     assert mapped.where("product_type = 'Combo_Component'").count() == 5
 
 
+def test_a_null_in_another_field_is_another_line(spark):
+    lines = spark.createDataFrame([(1, "x", None), (2, None, "x"), (3, "x", None)],
+                                  "file_id bigint, sku string, msku string")
+    prints = {r.file_id: tuple(r)[1:] for r in stock.file_fingerprints(lines).collect()}
+    assert prints[1] == prints[3] != prints[2]
+
+
 def test_duplicate_uploads_brute_force(spark, data_dir):
     from stockflow.plans import orders as order_jobs
     from stockflow.plans.workspace import Workspace

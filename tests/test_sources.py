@@ -47,7 +47,7 @@ def test_mapped_files_read_back(spark, data_dir, scratch):
     assert {k: r.row_count for k, r in info.items()} == counts
     some = sorted(info.values(), key=lambda r: (not r.has_original_sku, r.file_id))[:2]
     for r in some:
-        back = sinks.read_mapped_output(spark, scratch, r.output_file)
+        back = sinks.read_mapped_output(spark, scratch, r.file_id, r.output_file)
         assert back.count() == r.row_count
         assert len(back.columns) == r.columns_written
         want = sorted(((x.msku, x.product_type) for x in
@@ -56,6 +56,16 @@ def test_mapped_files_read_back(spark, data_dir, scratch):
         assert got == want
 
 
+def test_files_of_the_same_name_stay_apart(spark, scratch):
+    lines = spark.createDataFrame(
+        [(f, "orders.csv", i, 0, 0, f"shop {f} line {i}") for f in (1, 2) for i in (1, 0)],
+        "file_id bigint, output_file string, _o1 bigint, _o2 int, _o3 bigint, line string")
+    csv_source.write_csv_files(lines, scratch)
+    for f in (1, 2):
+        back = spark.read.text(f"{scratch}/output_file={f}-orders.csv").collect()
+        assert [r.value for r in back] == [f"shop {f} line 0", f"shop {f} line 1"]
+
+
 def test_combo_report_round_trip(spark, data_dir):
     back = {r.combo_sku: (r.components, r.component_count)
             for r in reports.export_report_csv(spark, f"{data_dir}/odd").collect()}
