@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,9 +26,9 @@ from sentencepiece import SentencePieceProcessor
 MARKER = "▁"
 #: A marked word: its spaces or markers, then all up to the next ones. A new line also begins one.
 MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}\n]*|\n[^ {MARKER}\n]*")
-#: Distinct words that a worker remembers, and characters of text or ids that it splits at a time.
-TABLE_WORDS = 100_000
-GROUP_SIZE = 250_000
+#: Distinct words that a worker remembers, and characters of text that it splits at a time.
+TABLE_WORDS = 300_000
+GROUP_SIZE = 1_000_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -42,67 +42,39 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def _joined(values: pd.Series, split: Callable, look_up: Callable, table: dict,
-            empty: str | bytes) -> Iterator:
-    """Each value's words looked up in a table and joined by position, in groups of values.
-
-    `look_up` takes the distinct words that the table lacks and returns them with their entries.
-    """
-    ends = values.str.len().fillna(0).cumsum() // GROUP_SIZE
-    for _, group in values.groupby(ends.to_numpy()):
-        words = [split(value) for value in group]
-        missing = set().union(*words).difference(table)
-        if len(table) + len(missing) > TABLE_WORDS:
-            table.clear()
-            missing = set().union(*words)
-        table.update(look_up(list(missing)))
-        yield from (empty.join(map(table.__getitem__, x)) for x in words)
-
-
 class _Pieces:
-    """A model with its tables of encoded and decoded words."""
+    """A model with its table from marked word to ids."""
 
     def __init__(self, path: str):
         self.model = SentencePieceProcessor(model_file=path)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any(MARKER in piece.lstrip(MARKER) or "\n" in piece for piece in pieces):
             raise ValueError(f"{path} has pieces that cross the start of a marked word or line")
-        self.begins_word = np.array([piece.startswith(MARKER) for piece in pieces])
         self.edges = [self.model.bos_id(), self.model.eos_id()]
         # The model treats the start of a text in its own way, so words are put behind another one.
-        self.before = self.model.encode("a")
-        self.encoded: dict[str, bytes] = {}
-        self.decoded: dict[bytes, str] = {}
-
-    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        skip = len(self.before)
-        for word, ids in zip(words, self.model.encode(["a" + x for x in words], num_threads=1)):
-            yield word, packed(ids[skip:])
-
-    def decode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, str]]:
-        ids = [[*self.before, *struct.unpack(f"<{len(x) // 4}I", x)] for x in words]
-        return zip(words, (x[1:] for x in self.model.decode(ids, num_threads=1)))
-
-    def split_ids(self, ids: bytes | None) -> list[bytes]:
-        numbers = np.frombuffer(ids or b"", "<u4")
-        cuts = [0, *(np.flatnonzero(self.begins_word[numbers]) * 4).tolist(), len(numbers) * 4]
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
-
-    def encode(self, texts: pd.Series) -> pd.Series:
+        self.before = len(self.model.encode("a"))
+        self.table: dict[str, bytes] = {}
+
+    def add(self, words: set[str]) -> None:
+        """Segment words that the table lacks. A full table starts anew."""
+        missing = list(words.difference(self.table))
+        if len(self.table) + len(missing) > TABLE_WORDS:
+            self.table.clear()
+            missing = list(words)
+        found = self.model.encode(["a" + word for word in missing], num_threads=1)
+        self.table.update(zip(missing, (packed(ids[self.before:]) for ids in found)))
+
+    def encode(self, texts: pd.Series) -> Iterator[bytes]:
+        """Each text's words looked up in the table and joined by position, in groups of texts."""
         begin, end = (packed([i]) for i in self.edges)
-        ids = _joined(texts, lambda x: MARKED_WORD.findall(f" {x}") if x else [],
-                      self.encode_words, self.encoded, b"")
-        return pd.Series([begin + x + end for x in ids], dtype=object)
-
-    def decode(self, ids: pd.Series) -> pd.Series:
-        """Texts of ids; the marker that a text's first word got when it was encoded goes."""
-        texts = _joined(ids, self.split_ids, self.decode_words, self.decoded, "")
-        return pd.Series([x[1:] if self.marked(i) else x for i, x in zip(ids, texts)], dtype=object)
+        group = texts.str.len().fillna(0).cumsum() // GROUP_SIZE
+        for _, some in texts.groupby(group.to_numpy()):
+            words = [MARKED_WORD.findall(f" {text}") if text else [] for text in some]
+            self.add(set().union(*words))
+            yield from (begin + b"".join(map(self.table.__getitem__, x)) + end for x in words)
 
-    def marked(self, ids: bytes | None) -> bool:
-        """Whether the first piece of a text begins a word."""
-        first = next((i for i in np.frombuffer(ids or b"", "<u4")[:2] if i not in self.edges), None)
-        return first is not None and bool(self.begins_word[first])
+    def decode(self, ids: bytes | None) -> str:
+        return self.model.decode(np.frombuffer(ids or b"", "<u4").tolist())
 
 
 @lru_cache(maxsize=2)
@@ -114,15 +86,16 @@ def encoded(text: Column, model_file: str) -> Column:
     """Ids of a text with begin and end id, as binary: little-endian unsigned 32-bit numbers."""
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return _pieces(model_file).encode(texts)
+        return pd.Series(list(_pieces(model_file).encode(texts)), dtype=object)
 
-    return encode(text)
+    # Spark would repeat a deterministic function for each use of its result.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column, model_file: str) -> Column:
     """The text of ids in the form that `encoded` returns."""
     @F.pandas_udf("string")
     def decode(values: pd.Series) -> pd.Series:
-        return _pieces(model_file).decode(values)
+        return pd.Series([_pieces(model_file).decode(ids) for ids in values], dtype=object)
 
     return decode(ids)
