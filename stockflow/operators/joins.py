@@ -20,15 +20,3 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame (a global aggregate) to every row of df, each as
     a scalar subquery: the aggregate runs once on its own, with no join."""
     return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
-
-
-def spread(df: DataFrame, min_partitions: int, *keys: str) -> DataFrame:
-    """df hash-spread over min_partitions by `keys` when it arrives in fewer partitions.
-
-    A table stored as one large row group scans as one split, which would leave the
-    per-row parsing that follows to a single task. Large inputs arrive as many splits and
-    pass through unchanged, with no shuffle added. Hashing on keys that vary row to row
-    (rather than round-robin) needs no local sort to stay deterministic on retries."""
-    if df.rdd.getNumPartitions() >= min_partitions:
-        return df
-    return df.repartition(min_partitions, *keys)

@@ -98,10 +98,14 @@ def post_movements(products: DataFrame, movements: DataFrame,
 
 
 def posted_products(products: DataFrame, movements: DataFrame) -> DataFrame:
-    """Products with current stock after every accepted movement (a per-code sum, so no
-    ordering is needed)."""
-    net = unique_requests(movements).groupBy("msku").agg(
-        F.sum("quantity_change").alias("_net"))
+    """Products with current stock after every accepted movement."""
+    return with_changes(products, unique_requests(movements))
+
+
+def with_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Products with each code's quantity changes added to its current stock (a per-code
+    sum, so no ordering is needed)."""
+    net = changes.groupBy("msku").agg(F.sum("quantity_change").alias("_net"))
     return products.join(net, "msku", "left").withColumn(
         "current_stock", (F.col("current_stock") + F.coalesce("_net", F.lit(0))).cast("long")
     ).select(*products.columns)

@@ -14,6 +14,7 @@ from stockflow.functions.labels import product_category as category_of
 from stockflow.operators import master_data
 from stockflow.plans.workspace import Workspace
 from stockflow.sources import store
+from stockflow.sources.workbook import read_workbook_sheets, sheet_table
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,18 +93,33 @@ def run_master_load(spark: SparkSession, folder: str, out_root: str) -> DataFram
     of its committed version under out_root. A table is replaced only once its new
     version is fully written, so a rerun on the same sheets changes nothing."""
     ws = Workspace(spark, folder)
+    return load_sheets(ws.inventory_sheet, ws.table("sku_sheet"), ws.table("combo_sheet"), out_root)
+
+
+def run_workbook_load(spark: SparkSession, workbook_folder: str, out_root: str) -> DataFrame:
+    """The same load from the master workbook (.xlsx) in a folder."""
+    store.output_root(spark)
+    rows = read_workbook_sheets(spark, workbook_folder).checkpoint()
+    return load_sheets(*[sheet_table(rows, name) for name in (
+        "inventory_sheet", "sku_sheet", "combo_sheet")], out_root)
+
+
+def load_sheets(inventory_sheet: DataFrame, sku_sheet: DataFrame, combo_sheet: DataFrame,
+                out_root: str) -> DataFrame:
+    """Merge the three sheets into the master tables under out_root; their sizes."""
+    spark = inventory_sheet.sparkSession
 
     def current(name):
         return store.read_current(spark, out_root, name)
 
-    products = master_data.upsert_products(ws.inventory_sheet, current("products"))
+    products = master_data.upsert_products(inventory_sheet, current("products"))
     store.commit_table(products, out_root, "products")
-    mappings = master_data.merge_sku_mappings(ws.table("sku_sheet"), current("sku_mappings"))
+    mappings = master_data.merge_sku_mappings(sku_sheet, current("sku_mappings"))
     store.commit_table(mappings, out_root, "sku_mappings")
-    combos = master_data.merge_combos(ws.table("combo_sheet"), current("combo_products"))
+    combos = master_data.merge_combos(combo_sheet, current("combo_products"))
     store.commit_table(combos, out_root, "combo_products")
     resolved = master_data.resolve_combo_components(
-        ws.table("combo_sheet"), current("sku_mappings"), current("combo_products"))
+        combo_sheet, current("sku_mappings"), current("combo_products"))
     old = current("combo_components")
     if old is not None:
         resolved = old.unionByName(resolved.join(old.select("combo_sku", "msku"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import ledger, mapping, master_data, stock
 from stockflow.operators.stock_reports import inventory_rows
-from stockflow.operators.joins import spread
 from stockflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 7, 5)
@@ -33,6 +32,12 @@ class Workspace:
         self.run_at = run_at
         self._tables: dict[str, DataFrame] = {}
 
+    def of_files(self, export_files: DataFrame) -> Workspace:
+        """The same folder with these export files only; lines of others are not mapped."""
+        part = Workspace(self.spark, self.folder, self.as_of, self.run_at)
+        part.export_files = export_files
+        return part
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.folder, name)
@@ -49,9 +54,8 @@ class Workspace:
 
     @cached_property
     def raw_lines(self) -> DataFrame:
-        lines = mapping.raw_order_lines(
+        return mapping.raw_order_lines(
             self.table("meesho_lines"), self.table("flipkart_lines"), self.table("amazon_lines"))
-        return spread(lines, self.spark.sparkContext.defaultParallelism, "file_id", "row_no")
 
     @cached_property
     def normalized(self) -> DataFrame:

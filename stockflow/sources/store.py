@@ -94,9 +94,15 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/{name}/version={row['version']}")
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace only the partitions of `column` present in df; a replay never duplicates."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def overwrite_partitions(df: DataFrame, path: str, column: str, number: str,
+                         numbers_per_file: int = 1_000_000) -> None:
+    """Replace only the partitions of `column` present in df; a replay never duplicates.
+
+    Rows meet in one task by `column` and by ranges of the integer column `number`, so a
+    partition has one file per range, and a large one is written by many tasks."""
+    ranges = F.floor(F.col(number) / numbers_per_file)
+    (df.repartition(column, ranges).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 

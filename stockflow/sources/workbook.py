@@ -15,10 +15,21 @@ import xml.etree.ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockflow.sources.tables import TABLE_SCHEMAS
 
 # The three sheets of the master workbook, by exact name (two end with a space).
 MASTER_SHEETS = ("Msku With Skus", "Combos skus", "Current Inventory ")
 
+# The table that each sheet holds, with the row of its column names.
+SHEET_TABLES = {
+    "sku_sheet": ("Msku With Skus", 1),
+    "combo_sheet": ("Combos skus", 1),
+    "inventory_sheet": ("Current Inventory ", 2),
+}
+UNKNOWN_COLUMN = "Unknown_Column"
+
 SHEET_ROW_SCHEMA = "file string, sheet string, row_no bigint, cells array<string>"
 
 _NS = {
@@ -97,3 +108,38 @@ def read_workbook_sheets(spark: SparkSession, folder: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content"))
     return files.mapInPandas(_read_batches, SHEET_ROW_SCHEMA)
+
+
+def promote_header(rows: DataFrame, header_row: int) -> DataFrame:
+    """Rows of one sheet as a table whose columns are named by the cells of `header_row`.
+
+    Rows up to the header go; row_no stays. Names are stripped, blank ones become
+    Unknown_Column, and names that repeat get a number. Only the header reaches the driver."""
+    header = rows.where(F.col("row_no") == header_row).select("cells").first()
+    below = rows.where(F.col("row_no") > header_row)
+    width = below.agg(F.max(F.size("cells"))).first()[0] or 0
+    named = header.cells if header else []
+    columns, taken = [], {"row_no"}
+    for i, cell in enumerate(named + [None] * (width - len(named))):
+        plain = (cell or "").strip() or UNKNOWN_COLUMN
+        name, copy = plain, 1
+        while name.lower() in taken:
+            copy += 1
+            name = f"{plain}_{copy}"
+        taken.add(name.lower())
+        columns.append(F.get("cells", F.lit(i)).alias(name))
+    return below.select("row_no", *columns)
+
+
+def sheet_table(rows: DataFrame, name: str) -> DataFrame:
+    """The table sku_sheet, combo_sheet or inventory_sheet from a master workbook's rows.
+
+    Columns are found by their headers in any case, with spaces for underscores; those that
+    the sheet lacks are null."""
+    sheet, header_row = SHEET_TABLES[name]
+    table = promote_header(rows.where(F.col("sheet") == sheet), header_row)
+    places = {c.lower().replace(" ", "_"): i for i, c in reversed(list(enumerate(table.columns)))}
+    wanted = [column.split(" ") for column in TABLE_SCHEMAS[name].split(", ")]
+    table = table.toDF(*[f"c{i}" for i in range(len(table.columns))])
+    return table.select(*[(F.col(f"c{places[c]}") if c in places else F.lit(None)).cast(kind).alias(c)
+                          for c, kind in wanted])

@@ -1,11 +1,11 @@
 """Process export files as they land, keeping running units sold per master code.
 
 Raw order lines (file_id, row_no and the layout text columns, as read_order_csv returns
-them) arrive as files in a landing folder, each landing file holding whole export files.
+them) arrive as files in a landing folder; the lines of an export file may come in parts.
 Each micro-batch maps its lines against the fixed master sheets, writes its per-file
 deltas into a folder keyed by the batch id, and commits new running totals: the totals
-committed before this batch plus this batch's units and files. The work per batch is the
-batch plus one row per master code, however long the stream has run.
+committed before this batch plus this batch's units and the files that are new to a code.
+Lines are mapped once; of earlier batches, only the codes and files of their deltas are read.
 
 Restarts are exact: the stream's checkpoint records which files each batch took, and a
 replayed batch id overwrites its own deltas and rebuilds its totals from the version
@@ -43,8 +43,7 @@ def running_totals(deltas: DataFrame) -> DataFrame:
 
 
 def add_totals(before: DataFrame | None, added: DataFrame) -> DataFrame:
-    """Running totals plus one batch's totals (files never span batches, so file counts
-    add up)."""
+    """Running totals plus one batch's totals, which count only files not seen before."""
     if before is None:
         return added
     j = before.alias("a").join(added.alias("b"), "msku", "full")
@@ -57,21 +56,37 @@ def add_totals(before: DataFrame | None, added: DataFrame) -> DataFrame:
     )
 
 
-def start_order_stream(spark: SparkSession, landing: str, export_files: DataFrame,
+def first_seen(deltas: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Deltas whose file_id is null where an earlier batch has the same code and file, so
+    that a file whose lines arrive in parts counts once."""
+    known = earlier.select("msku", "file_id", F.lit(True).alias("_known")).distinct()
+    return deltas.join(known, ["msku", "file_id"], "left").withColumn(
+        "file_id", F.when(F.col("_known").isNull(), F.col("file_id"))).drop("_known")
+
+
+def start_order_stream(spark: SparkSession, landing: str, catalogue: str,
                        sku_sheet: DataFrame, combo_sheet: DataFrame, out_root: str,
                        available_now: bool = True, files_per_batch: int = 20) -> StreamingQuery:
-    """Start the stream over `landing`; state and outputs live under out_root."""
-    platforms = mapping.detect_platform(export_files)
+    """Start the stream over `landing`; state and outputs live under out_root.
+
+    `catalogue` is the path of the export files table. It is read anew for each batch, and
+    lines of files that it lacks wait for the next batch."""
     combo_map = mapping.build_combo_map(combo_sheet)
     sku_map = mapping.map_sku_to_msku(sku_sheet)
     deltas_path = f"{out_root}/file_deltas"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:015d}"
-        deltas = file_deltas(batch, platforms, combo_map, sku_map)
+        platforms = mapping.detect_platform(spark.read.parquet(catalogue))
+        waiting = store.read_version_before(spark, out_root, "waiting_lines", version)
+        lines = batch if waiting is None else batch.unionByName(waiting)
+        store.commit_table(lines.join(platforms.select("file_id"), "file_id", "left_anti"),
+                           out_root, "waiting_lines", version)
+        deltas = file_deltas(lines, platforms, combo_map, sku_map)
         path = f"{deltas_path}/batch={version}"
         deltas.write.mode("overwrite").parquet(path)
-        added = running_totals(spark.read.parquet(path))
+        earlier = spark.read.parquet(deltas_path).where(F.col("batch") < batch_id)
+        added = running_totals(first_seen(spark.read.parquet(path), earlier))
         before = store.read_version_before(spark, out_root, "totals", version)
         store.commit_table(add_totals(before, added), out_root, "totals", version)
 

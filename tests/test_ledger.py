@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators import ledger
@@ -64,10 +65,45 @@ def test_ingest_replay_is_idempotent(spark, data_dir, scratch):
     assert first == again and len(first) > 0
     sales = spark.read.parquet(f"{scratch}/sales_records")
     assert sales.count() == ledger_jobs.to_sales_records(spark, folder).count()
-    logs = spark.read.parquet(f"{scratch}/processing_logs")
+    logs = store.read_current(spark, scratch, "processing_logs")
     assert logs.count() == logs.select("batch_id").distinct().count()
 
 
+def test_late_corrected_and_stopped_batches_give_one_clean_ledger(spark, data_dir, scratch, monkeypatch):
+    folder, changed = f"{data_dir}/sf0.001", f"{scratch}/tables"
+
+    def rows(frame):
+        return sorted(map(tuple, frame.collect()))
+
+    clean = rows(ledger_jobs.run_ingest(spark, folder, f"{scratch}/clean"))
+    late, wrong = sorted({row[0] for row in clean})[:2]
+    for name in ("export_files", "meesho_lines", "flipkart_lines", "amazon_lines", "sku_sheet",
+                 "combo_sheet", "inventory_sheet"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        if name == "export_files":
+            table = table.where(F.col("file_id") != int(late))
+        if "quantity" in table.columns:  # a quantity made up for the test
+            table = table.withColumn("quantity", F.when(F.col("file_id") == int(wrong), "99")
+                                     .otherwise(F.col("quantity")))
+        table.write.parquet(f"{changed}/{name}.parquet")
+    assert rows(ledger_jobs.run_ingest(spark, changed, f"{scratch}/ledger")) != clean
+
+    commit = store.commit_table
+
+    def stop_before_log(frame, root, name, *args):
+        if name == "processing_logs":
+            raise InterruptedError
+        return commit(frame, root, name, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "commit_table", stop_before_log)
+        with pytest.raises(InterruptedError):
+            ledger_jobs.run_ingest(spark, folder, f"{scratch}/ledger", replay=[wrong])
+    assert rows(ledger_jobs.run_ingest(spark, folder, f"{scratch}/ledger", replay=[wrong])) == clean
+    tables = [rows(store.read_current(spark, f"{scratch}/{x}", "products")) for x in ("clean", "ledger")]
+    assert tables[0] == tables[1]
+
+
 def test_master_load_twice_changes_nothing(spark, data_dir, scratch):
     folder = f"{data_dir}/odd"
     first = dict(master_jobs.run_master_load(spark, folder, scratch).collect())

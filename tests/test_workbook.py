@@ -3,7 +3,9 @@
 import os
 import zipfile
 
-from stockflow.sources.workbook import read_workbook_sheets
+from stockflow.plans.master import run_workbook_load
+from stockflow.sources import store
+from stockflow.sources.workbook import promote_header, read_workbook_sheets
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -41,3 +43,32 @@ def test_cells_of_the_master_sheets(spark, scratch):
                  for r in read_workbook_sheets(spark, scratch).collect())
     assert got == [("book.xlsx", "Msku With Skus", 1, ["sku", "msku"]),
                    ("book.xlsx", "Msku With Skus", 3, ["A 1 ", None, "12.5"])]
+
+
+def test_header_row_names_the_columns(spark):
+    rows = spark.createDataFrame(
+        [(1, ["Title"]), (2, [" Name ", None, "msku", "name", "row_no"]), (3, ["a", "b", "c"]),
+         (5, ["d", None, "e", "f", "g", "h"])], "row_no bigint, cells array<string>")
+    table = promote_header(rows, 2)
+    assert table.columns == ["row_no", "Name", "Unknown_Column", "msku", "name_2", "row_no_2", "Unknown_Column_2"]
+    assert sorted(map(tuple, table.collect())) == [
+        (3, "a", "b", "c", None, None, None), (5, "d", None, "e", "f", "g", "h")]
+    assert promote_header(rows.limit(0), 2).columns == ["row_no"]
+
+
+def test_workbook_becomes_the_master_tables(spark, scratch):
+    # A small made-up workbook with one product, two listing codes and one bundle.
+    def sheet(rows):
+        return "".join(f'<row r="{r}">' + "".join(
+            f'<c r="{chr(65 + i)}{r}" t="inlineStr"><is><t>{v}</t></is></c>' for i, v in enumerate(cells)) + "</row>"
+            for r, cells in rows)
+
+    write_book(os.path.join(scratch, "master.xlsx"), [
+        ("Msku With Skus", sheet([(1, ["sku", "msku"]), (2, ["a1", "A"]), (3, ["b1", "B"])])),
+        ("Combos skus", sheet([(1, ["Combo ", "SKU1", "SKU2"]), (2, ["AB", "a1", "b1"])])),
+        ("Current Inventory ", sheet([(1, ["Current Inventory"]), (2, ["Product Name", "msku", "Opening Stock"]),
+                                      (3, ["Cup", "A", "12"])]))], [])
+    sizes = dict(run_workbook_load(spark, scratch, f"{scratch}/out").collect())
+    assert sizes == {"products": 1, "sku_mappings": 2, "combo_products": 1, "combo_components": 2}
+    product = store.read_current(spark, f"{scratch}/out", "products").first()
+    assert (product.msku, product.product_name, product.current_stock) == ("A", "Cup", 12)
