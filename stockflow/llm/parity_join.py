@@ -191,26 +191,38 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _across(lanes: DataFrame, kept: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of nodes in different components that may be similar.
 
-    `lanes` has key, band and node. `kept` says by node and band in how many of its shared lanes a
-    node may still differ from a partner: any spare + 1 of them must include one of the partner's.
+    `lanes` has key, band and node. `kept` says by node and band how many of these lanes a node has,
+    and in how many it may still differ from a partner. Nodes ask only upwards, for partners in
+    components of a higher rank. All lanes that lead to none are sure to differ from such a partner;
+    of the rest, any that exceed what may still differ must include one of the partner's.
     """
     sizes = parts.groupBy("component").agg(F.count("*").alias("nodes"))
     ranks = parts.join(sizes, "component").select("node", F.struct("nodes", "component").alias("rank"))
     alone = F.struct(F.lit(1).cast("long").alias("nodes"), F.col("node").alias("component"))
     known = lanes.select("key", "band", "node").join(ranks, "node", "left").withColumn("rank", F.coalesce("rank", alone))
     tops = known.groupBy("key").agg(F.max("rank").alias("top"), F.min("rank").alias("least"), F.count("*").alias("uses"))
-    # Few lanes lead from one component to another. Nodes without such a lane need not ask.
-    mixed_lanes = known.join(tops.where("least < top").select("key", "top"), "key").checkpoint()
-    askers = mixed_lanes.where("rank < top").select("node", "band").distinct()
-    asking = known.join(askers, ["node", "band"]).join(tops, "key").join(kept, ["node", "band"])
-    nth = F.row_number().over(Window.partitionBy("node", "band").orderBy("uses", "key"))
-    asking = asking.withColumn("nth", nth).where("nth <= spare + 1 AND rank < top")
+    # Few lanes lead from one component to another.
+    bridges = known.join(tops.where("least < top"), "key").select(
+        "key", "band", "node", "rank", "uses", (F.col("rank") < F.col("top")).alias("upwards")).checkpoint()
+    own = Window.partitionBy("node", "band")
+    asking = (bridges.where("upwards").join(kept, ["node", "band"])
+              .withColumn("level", F.col("shared") - F.count("*").over(own))
+              .withColumn("nth", F.row_number().over(own.orderBy("uses", "key")))
+              .where("level + nth <= spare + 1"))
     sides = [_side(rows.select("node", "key", "rank").join(sets.select("node", "size", "sketch"), "node"), x,
-                   ["key", "size", "rank", "sketch"]) for x, rows in (("a", asking), ("b", mixed_lanes))]
+                   ["key", "size", "rank", "sketch"]) for x, rows in (("a", asking), ("b", bridges))]
     return (sides[0].join(sides[1], F.col("key_a") == F.col("key_b")).where("rank_a < rank_b")
             .where(9 * _distance() <= F.col("size_a") + F.col("size_b")).select("a", "b").distinct())
 
 
+def _between_parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes as pairs of their components; a node without one stands for itself."""
+    for side in ("a", "b"):
+        own = parts.select(F.col("node").alias(side), "component")
+        pairs = pairs.join(own, side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
+    return pairs.select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component): the size of each text's set, and the least key linked to it."""
     output_root(docs.sparkSession)
@@ -226,7 +238,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     alone = F.when(F.col("band") == own_band, F.col("own")).otherwise(F.col("below")) - F.col("shared")
     kept = (lanes.groupBy("node", "band").agg(F.count("*").alias("shared")).join(nodes, "node")
             .withColumn("alone", alone).withColumn("spare", F.floor(F.col("size") / 4) - F.col("alone"))
-            .where("spare >= 0").select("node", "band", "alone", "spare", "first").checkpoint())
+            .where("spare >= 0").select("node", "band", "alone", "shared", "spare", "first").checkpoint())
     live = lanes.join(kept.select("node", "band", "alone"), ["node", "band"]).checkpoint()
     names = kept.select(F.col("first").alias("key"), "node").distinct()
     sets = (texts.join(names, "key").select("node", "text").mapInArrow(
@@ -235,11 +247,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     heads = live.groupBy("key").agg(F.min(F.struct("alone", "node"))["node"].alias("b"))
     stars = live.join(heads, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
     links = _linked(_close(stars, sets), sets).checkpoint()
-    more = _linked(_across(live, kept.select("node", "band", "spare"), components(links), sets), sets).checkpoint()
-    linked = components(links.union(more)) if not more.isEmpty() else components(links)
-    named = nodes.select("node", "first").join(linked, "node", "left")
-    least = named.groupBy(F.coalesce("component", "node").alias("part")).agg(F.min("first").alias("component_key"))
-    placed = named.withColumn("part", F.coalesce("component", "node")).join(least, "part").select("node", "component_key")
+    parts = components(links)
+    more = _linked(_across(live, kept.select("node", "band", "shared", "spare"), parts, sets), sets).checkpoint()
+    named = nodes.select("node", "first").join(parts, "node", "left").select(
+        "node", "first", F.coalesce("component", "node").alias("part"))
+    if not more.isEmpty():
+        joined = components(_between_parts(more, parts)).toDF("part", "whole")
+        named = named.join(joined, "part", "left").select("node", "first", F.coalesce("whole", "part").alias("part"))
+    least = named.groupBy("part").agg(F.min("first").alias("component_key"))
+    placed = named.join(least, "part").select("node", "component_key")
     return described.join(placed, "node", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"),
         F.coalesce("component_key", "key").alias("component_id"))

@@ -17,6 +17,7 @@ from stockflow.llm import (
     decontamination, feistel_shards, host_reputation, order_minhash, parity_join, piece_encoding, quality_rules,
     quote_threads, repeated_spans, token_counts,
 )
+from stockflow.llm.components import components
 
 WORD = r"[^\x20\x09-\x0D]+"
 ODD = [None, "", " ", "\n", "one", "ONE", "it's  fine", "don't'll\t\n x", "é中🎉\x00", "a▁b ▁▁c", "<|endoftext|>a<s>",
@@ -105,6 +106,19 @@ def test_near_duplicates_against_all_pairs(spark, seed):
         i: (len(sets[i]), parts[i]) for i in range(len(values))}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_components_against_merged_sets(spark, seed):
+    r = random.Random(seed)
+    links = [(r.randint(0, 60), r.randint(0, 60)) for _ in range(45)] + [(100 + i, 101 + i) for i in range(20)] + [(5, 5), (None, 7)]
+    parts = {}
+    for a, b in links:
+        if a is not None and a != b:
+            both = parts.setdefault(a, {a}) | parts.setdefault(b, {b})
+            parts.update(dict.fromkeys(both, both))
+    got = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == sorted((node, min(part)) for node, part in parts.items())
+
+
 def test_repeated_windows_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(repeated_spans, "GROUP_BYTES", 4000)
     values = made_up(5) + ODD
