@@ -48,3 +48,21 @@ def question_intent(question: Column) -> Column:
     for intent, chart, title, words in INTENT_RULES:
         expr = expr.when(_any(q, words), _tag(intent, chart, title))
     return expr.otherwise(_tag(*FALLBACK))
+
+
+# The simple rules: one keyword is enough, the first match wins, and every question gets a report.
+SIMPLE_RULES = (
+    ("top_selling", "bar", "Top Selling Products", ("top", "selling", "best")),
+    ("inventory_status", "table", "Inventory Status", ("stock", "inventory")),
+    ("platform_sales", "pie", "Sales by Platform", ("platform", "amazon", "flipkart")),
+    ("category_performance", "bar", "Performance by Category", ("performance", "category")),
+)
+SIMPLE_FALLBACK = ("top_stocked", "table", "Product Overview")
+
+
+def simple_question_intent(question: Column) -> Column:
+    """struct<intent, chart_type, title> for a question by the simple rules; NULL for NULL."""
+    tag = _tag(*SIMPLE_FALLBACK)
+    for intent, chart, title, words in reversed(SIMPLE_RULES):
+        tag = F.when(_any(F.lower(question), words), _tag(intent, chart, title)).otherwise(tag)
+    return F.when(question.isNotNull(), tag)

@@ -7,14 +7,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.calc import add_calculated_fields
-from stockflow.functions.intent import UNRESOLVED, question_intent
+from stockflow.functions.intent import UNRESOLVED, question_intent, simple_question_intent
 from stockflow.operators import sales_reports, stock_reports
 from stockflow.operators.ledger import accepted_movements
 from stockflow.plans.workspace import DEFAULT_AS_OF, Workspace
+from stockflow.sources import store
 
 # The report behind each intent, as the dashboard presets run it.
 TOP_SELLING_DAYS, TOP_SELLING_LIMIT = 30, 10
@@ -64,6 +65,49 @@ def answer_rows(reports: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+SIMPLE_TOP_SELLING = 5
+#: Report columns that an answer shows under their own names, where a report has them.
+ANSWER_FIELDS = {"msku": "string", "order_count": "bigint", "stock_status": "string",
+                 "selling_price": "double", "category": "string"}
+
+
+def numbered_answer(intent: str, report: DataFrame, label: str, value: str, descending: bool = True) -> DataFrame:
+    """All rows of a report in one shape for every report, numbered by value, then by code or
+    label. A report has no more rows than there are products."""
+    order = [F.desc(value) if descending else F.asc(value), "msku" if "msku" in report.columns else label]
+    fields = [(F.col(name) if name in report.columns else F.lit(None)).cast(kind).alias(name)
+              for name, kind in ANSWER_FIELDS.items()]
+    return report.select(
+        F.lit(intent).alias("intent"), F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"),
+        F.col(label).alias("label"), F.col(value).cast("long").alias("value"), *fields)
+
+
+def answer_simple_questions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every row of each report that some question asks for by the simple keyword rules. Each
+    question is written with its intent; a report appears once, however often it is asked for."""
+    ws = Workspace(spark, folder)
+    root = store.new_run_dir(spark, "simple_questions")
+    tag = simple_question_intent(F.col("question")).alias("tag")
+    store.commit_table(ws.table("questions").where("question IS NOT NULL").select(
+        "question_id", "question", tag).select("question_id", "question", "tag.*"), root, "question_intents")
+    asked = store.read_current(spark, root, "question_intents").groupBy("intent", "chart_type", "title").agg(
+        F.count(F.lit(1)).alias("question_count"))
+    sales, products, stocked = ws.sales_records, ws.products, ws.posted_products
+    answers = [
+        numbered_answer("top_selling", sales_reports.top_selling(sales, products, as_of, None, SIMPLE_TOP_SELLING),
+                        "product_name", "total_sold"),
+        numbered_answer("inventory_status", stock_reports.inventory_status(stocked), "product_name",
+                        "current_stock", descending=False),
+        numbered_answer("platform_sales", sales_reports.platform_sales(sales, as_of, None), "platform",
+                        "total_quantity"),
+        numbered_answer("category_performance", sales_reports.category_performance(sales, products), "category",
+                        "total_quantity"),
+        numbered_answer("top_stocked", stock_reports.top_stocked(stocked), "product_name", "current_stock"),
+    ]
+    return asked.join(reduce(DataFrame.unionByName, answers), "intent").select(
+        "intent", "chart_type", "title", "question_count", "position", "label", "value", *ANSWER_FIELDS)
+
+
 SQL_TABLES = ("inventory_sheet", "sku_sheet", "combo_sheet", "stock_movements")
 
 DEFAULT_SQL = (
