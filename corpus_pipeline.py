@@ -41,8 +41,8 @@ def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's SentencePiece ids with begin and end, as little-endian 32-bit numbers."""
-    ids = piece_encoding.encoded(F.col("text"), piece_encoding.default_model())
-    return docs.select("doc_id", "lang", "source", ids.alias("token_ids")).withColumn(
+    ids = piece_encoding.encoded(docs.select("doc_id", "lang", "source", "text"), piece_encoding.default_model())
+    return ids.withColumnRenamed("ids", "token_ids").withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 

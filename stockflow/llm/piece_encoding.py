@@ -18,15 +18,16 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 MARKER = "▁"
 #: A marked word: its spaces or markers, then all up to the next ones. A new line also begins one.
 MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}\n]*|\n[^ {MARKER}\n]*")
-#: Distinct words that a worker remembers, and characters of text that it splits at a time.
+#: Distinct words that a worker remembers, and bytes of text that it splits at a time.
 TABLE_WORDS = 100_000
 GROUP_SIZE = 250_000
 MODEL_FILE = "piece_bpe_32k.model"
@@ -64,17 +65,15 @@ class _Pieces:
         found = self.model.encode(["a" + word for word in missing], num_threads=1)
         self.table.update(zip(missing, (packed(ids[self.before:]) for ids in found)))
 
-    def encode(self, texts: pd.Series) -> Iterator[bytes]:
-        """Each text's words looked up in the table and joined by position, in groups of texts."""
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's words looked up in the table and joined by position."""
         begin, end = (packed([i]) for i in self.edges)
-        group = texts.str.len().fillna(0).cumsum() // GROUP_SIZE
-        for _, some in texts.groupby(group.to_numpy()):
-            words = [MARKED_WORD.findall(f" {text}") if text else [] for text in some]
-            self.add(set().union(*words))
-            yield from (begin + b"".join(map(self.table.__getitem__, x)) + end for x in words)
+        words = [MARKED_WORD.findall(f" {text}") if text else [] for text in texts]
+        self.add(set().union(*words))
+        return [begin + b"".join(map(self.table.__getitem__, x)) + end for x in words]
 
-    def decode(self, ids: bytes | None) -> str:
-        return self.model.decode(np.frombuffer(ids or b"", "<u4").tolist())
+    def decode(self, ids: bytes) -> str:
+        return self.model.decode(np.frombuffer(ids, "<u4").tolist())
 
 
 @lru_cache(maxsize=2)
@@ -82,20 +81,35 @@ def _pieces(path: str) -> _Pieces:
     return _Pieces(path)
 
 
-def encoded(text: Column, model_file: str) -> Column:
-    """Ids of a text with begin and end id, as binary: little-endian unsigned 32-bit numbers."""
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_pieces(model_file).encode(texts)), dtype=object)
-
-    # Spark would repeat a deterministic function for each use of its result.
-    return encode.asNondeterministic()(text)
-
-
-def decoded(ids: Column, model_file: str) -> Column:
-    """The text of ids in the form that `encoded` returns."""
-    @F.pandas_udf("string")
-    def decode(values: pd.Series) -> pd.Series:
-        return pd.Series([_pieces(model_file).decode(ids) for ids in values], dtype=object)
-
-    return decode(ids)
+def _groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of groups of whole texts with about GROUP_SIZE bytes."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(sizes, dtype=np.int64) // GROUP_SIZE
+    starts = np.unique(group, return_index=True)[1]
+    return zip(starts.tolist(), np.diff(np.append(starts, len(texts))).tolist())
+
+
+def encoded(docs: DataFrame, model_file: str, text: str = "text", decode: bool = False) -> DataFrame:
+    """The rows with `ids` in place of their text: little-endian unsigned 32-bit numbers with begin
+    and end id. With `decode`, `decoded` holds the text that the ids stand for.
+
+    All other columns stay, but for those that already have one of these names. Small groups of
+    texts are handed back as they are done, so a worker never holds the results of a whole batch.
+    """
+    added = {"ids": pa.binary()} | ({"decoded": pa.string()} if decode else {})
+    others = docs.drop(text, *added)
+    schema = StructType([*others.schema, StructField("ids", BinaryType()),
+                         *([StructField("decoded", StringType())] if decode else [])])
+    names = schema.names
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _pieces(model_file)
+        for batch in batches:
+            for start, count in _groups(batch.column(0)):
+                texts, *rest = batch.slice(start, count).columns
+                ids = pieces.encode(texts.to_pylist())
+                results = [ids, [pieces.decode(x) for x in ids]] if decode else [ids]
+                yield pa.RecordBatch.from_arrays(
+                    rest + [pa.array(x, kind) for x, kind in zip(results, added.values())], names)
+
+    return docs.select(text, *others.columns).mapInArrow(encode, schema)

@@ -41,13 +41,12 @@ def token_counts_by_document(spark: SparkSession, folder: str, limit: int = 512)
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids and the text that they decode to, as digests."""
-    model = piece_encoding.default_model()
-    ids = _table(spark, folder, "documents").select(
-        "doc_id", piece_encoding.encoded(F.coalesce("text", F.lit("")), model).alias("ids"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    ids = piece_encoding.encoded(docs, piece_encoding.default_model(), decode=True)
     return ids.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(piece_encoding.decoded(F.col("ids"), model), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,11 +53,14 @@ def test_token_counts_equal_the_library(spark):
 def test_piece_ids_and_round_trip_equal_the_library(spark):
     path = piece_encoding.default_model()
     library = SentencePieceProcessor(model_file=path)
-    ids = texts(spark, ODD).select("text", piece_encoding.encoded(F.col("text"), path).alias("ids"))
-    for row in ids.withColumn("back", piece_encoding.decoded(F.col("ids"), path)).collect():
-        want = library.encode(row.text or "", add_bos=True, add_eos=True)
+    docs = texts(spark, ODD, "clashing name").withColumn("ids", F.lit("clashing name"))
+    rows = piece_encoding.encoded(docs, path, decode=True).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(len(ODD)))
+    for row in rows:
+        want = library.encode(ODD[row.doc_id] or "", add_bos=True, add_eos=True)
         assert np.frombuffer(row.ids, "<u4").tolist() == want
-        assert row.back == library.decode(want)
+        assert (row.decoded, row.size) == (library.decode(want), "clashing name")
+    assert piece_encoding.encoded(docs.limit(0), path).count() == 0
 
 
 def test_item_windows_against_brute_force():
