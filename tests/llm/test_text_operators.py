@@ -196,5 +196,29 @@ def test_quotes_lead_back_to_conversations(spark):
                    "d": (None, "d", 0, "Hello"), "e": (None, "e", 0, None)}
 
 
+def test_common_answers_and_wrapped_quotes_find_their_conversation(spark):
+    # Made-up mails.
+    mails = spark.createDataFrame([
+        ("a1", 1, "The report is done."), ("a2", 2, "> The report is done.\nThanks"),
+        ("b1", 3, "The door is mended."), ("b2", 4, "> The door is mended.\nThanks"),
+        ("b3", 5, "> > The door is mended.\n> Thanks\nWelcome"),
+        ("c2", 6, "> The door is mended.\nThanks\nKim"), ("c3", 7, "> > The report\n> > is done.\n> Thanks\nSure"),
+        ("b4", 8, "> > > The door is mended.\n> > Thanks\n> Welcome\nBye"),
+        ("d1", 9, "One long line that a mail program\nbreaks elsewhere"),
+        ("d2", 10, "> One long line that\n> a mail program breaks\n> elsewhere\nSo it does"),
+        ("e1", 11, "Thanks"), ("e2", 12, "> Thanks\nWhat for?"),
+        ("f3", 13, "> > The door is mended.\n> Kim\nHello Kim")], "id string, sent int, text string")
+    got = {r.id: r.parent for r in quote_threads.replies(mails).collect()}
+    assert got == {"a2": "a1", "b2": "b1", "b3": "b2", "c2": "b1", "c3": "a2", "b4": "b3", "d2": "d1", "e2": "e1", "f3": "c2"}
+
+
+def test_long_conversations_keep_their_depth(spark):
+    # Made-up mails.
+    mails = spark.createDataFrame([(i, i, f"> line {i - 1}\nline {i}" if i else "line 0") for i in range(21)],
+                                  "id long, sent int, text string")
+    got = {r.id: (r.conversation, r.depth) for r in quote_threads.conversations(mails).collect()}
+    assert got == {i: (0, i) for i in range(21)}
+
+
 def test_models_are_found_by_environment():
     assert os.path.exists(piece_encoding.default_model()) and os.path.exists(token_counts.default_tokenizer())
