@@ -15,6 +15,8 @@ in a whole lane (pigeonhole). Lanes are long and sparse; a hash stands for the b
    looks up as many of its rarest lanes as a partner must share one of. Short sketches sort out
    most pairs before sets are compared. So no link between components is lost, and no group of
    copies is expanded into its pairs.
+5. Texts of one template share their lanes without being similar. Two similar sets can't both have
+   more than a ninth of their members to themselves, so in crowded lanes such nodes don't meet.
 
 Null, empty and blank texts have an empty set and link to nothing. A text of fewer words is one
 shingle. Repeated rows, also of the same key, are copies like others.
@@ -40,6 +42,8 @@ BAND_BITS = 5
 SKETCH_BITS = 512
 #: Lane keys that one task compares.
 BUCKET_KEYS = 1_000_000
+#: Nodes in a lane from which on those with many members of their own don't meet there.
+CROWD = 50
 LANES = "bucket int, keys array<long>, nodes array<long>"
 
 
@@ -188,6 +192,18 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").where(100 * common >= 80 * union).select("a", "b")
 
 
+def _distinctive(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the nodes (node, component) that have over a ninth of their members to themselves.
+
+    Members count that no node of another component has.
+    """
+    held = nodes.join(sets.select("node", "size", "members"), "node").select(
+        "node", "component", "size", F.explode("members").alias("member"))
+    inside = held.groupBy("member").agg(F.min("component").alias("least"), F.max("component").alias("top")).where(
+        "least = top").select("member")
+    return held.join(inside, "member").groupBy("node", "size").count().where("9 * count > size").select("node")
+
+
 def _across(lanes: DataFrame, kept: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of nodes in different components that may be similar.
 
@@ -204,14 +220,22 @@ def _across(lanes: DataFrame, kept: DataFrame, parts: DataFrame, sets: DataFrame
     # Few lanes lead from one component to another.
     bridges = known.join(tops.where("least < top"), "key").select(
         "key", "band", "node", "rank", "uses", (F.col("rank") < F.col("top")).alias("upwards")).checkpoint()
+    crowded = F.col("uses") > CROWD
+    apart = _distinctive(bridges.where(crowded).select("node", "rank.component").distinct(), sets).checkpoint()
+    bridges = bridges.join(apart.withColumn("apart", F.lit(True)), "node", "left").withColumn(
+        "apart", crowded & F.col("apart").isNotNull())
     own = Window.partitionBy("node", "band")
     asking = (bridges.where("upwards").join(kept, ["node", "band"])
               .withColumn("level", F.col("shared") - F.count("*").over(own))
               .withColumn("nth", F.row_number().over(own.orderBy("uses", "key")))
               .where("level + nth <= spare + 1"))
-    sides = [_side(rows.select("node", "key", "rank").join(sets.select("node", "size", "sketch"), "node"), x,
-                   ["key", "size", "rank", "sketch"]) for x, rows in (("a", asking), ("b", bridges))]
-    return (sides[0].join(sides[1], F.col("key_a") == F.col("key_b")).where("rank_a < rank_b")
+    # A node that stands apart asks only for others that don't.
+    asked = F.when(F.col("apart"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    asking = asking.select("node", "key", "rank", F.explode(asked).alias("apart"))
+    sides = [_side(rows.select("node", "key", "rank", "apart").join(sets.select("node", "size", "sketch"), "node"), x,
+                   ["key", "size", "rank", "sketch", "apart"]) for x, rows in (("a", asking), ("b", bridges))]
+    met = (F.col("key_a") == F.col("key_b")) & (F.col("apart_a") == F.col("apart_b"))
+    return (sides[0].join(sides[1], met).where("rank_a < rank_b")
             .where(9 * _distance() <= F.col("size_a") + F.col("size_b")).select("a", "b").distinct())
 
 

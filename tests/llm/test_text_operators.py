@@ -109,6 +109,17 @@ def test_near_duplicates_against_all_pairs(spark, seed):
         i: (len(sets[i]), parts[i]) for i in range(len(values))}
 
 
+def test_texts_of_one_template_do_not_meet_in_pairs(spark, monkeypatch):
+    met, linked = [], parity_join._linked
+    monkeypatch.setattr(parity_join, "_distance", lambda: F.lit(0))
+    monkeypatch.setattr(parity_join, "_linked", lambda pairs, sets: met.append(pairs.count()) or linked(pairs, sets))
+    template = " ".join(f"t{i}" for i in range(200))
+    values = [f"{template} " + " ".join(f"v{i}-{k}" for k in range(40)) + end for i in range(60) for end in ("", " more")]
+    got = parity_join.near_duplicates(texts(spark, values)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 for i in range(len(values))}
+    assert met[1] < len(values)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_components_against_merged_sets(spark, seed):
     r = random.Random(seed)
