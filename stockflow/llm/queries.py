@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm import (
     decontamination, feistel_shards, host_reputation, parity_join, piece_encoding, quality_rules,
-    repeated_spans, token_counts,
+    repeated_spans, secret_scan, source_divergence, token_alignment, token_counts,
 )
 
 
@@ -103,3 +103,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     left = repeated_spans.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace("text", r"[ \t\n\x0B\f\r]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut each document: tokens, groups and links between them, and how common
+    the links' pairs of ids are among all documents."""
+    found = token_alignment.aligned(_table(spark, folder, "documents").select("doc_id", "text"),
+                                    *token_alignment.default_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.with_strength(found.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts by kind, all spans, and a digest of those without checksum."""
+    found = _table(spark, folder, "documents").select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    base = secret_scan.KINDS[:3]
+    counts = [F.size(F.filter("found", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in base]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(F.col("found"), base), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("found")).alias("spans"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each apart."""
+    return source_divergence.divergence(_table(spark, folder, "documents").select("lang", "source", "text"))
