@@ -17,12 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.sources.store import output_root
+
 #: A url is blocked if its host's rate of good pages is surely below this.
 LEAST_GOOD = 0.5
 #: Standard deviations of the posterior between its mean and the bound.
 DEVIATIONS = 1.0
 #: The fewest and most pages that a prior can be worth.
 WEAKEST, STRONGEST = 1.0, 1000.0
+#: Labels under which many two-letter countries register domains, as in "co.uk" and "com.br".
+SHARED_LABELS = ("ac", "co", "com", "edu", "gob", "gov", "govt", "ne", "net", "nom", "or", "org")
 
 
 @dataclass(frozen=True)
@@ -58,42 +62,49 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(_after_scheme(url), "^[^/?#]*([^?#]*)", 1)
 
 
+def _labels(host: Column, more: int) -> Column:
+    """The last labels of a host: its suffix and `more` labels before it."""
+    labels = F.split(host, r"\.")
+    shared = (F.length(F.element_at(labels, -1)) == 2) & F.try_element_at(labels, F.lit(-2)).isin(*SHARED_LABELS)
+    return F.when(shared, F.substring_index(host, ".", -2 - more)).otherwise(F.substring_index(host, ".", -1 - more))
+
+
 def suffix_of(host: Column) -> Column:
-    """The last label of a host."""
-    return F.substring_index(host, ".", -1)
+    """What domains are registered under: the last label, or the last two as in "co.uk"."""
+    return _labels(host, 0)
 
 
 def domain_of(host: Column) -> Column:
-    """The last two labels of a host, which is what one registers."""
-    return F.substring_index(host, ".", -2)
+    """The domain that one registers: the suffix and the label before it."""
+    return _labels(host, 1)
 
 
 def _shrunk(groups: DataFrame) -> DataFrame:
     """Groups with pages, good and prior: also their posterior rate and its weight in pages."""
     chance = F.col("prior") * (1 - F.col("prior"))
     square = F.pow(F.col("good") / F.col("pages") - F.col("prior"), 2)
-    # Binomial rates of n pages vary by chance / n; what is more comes from real differences.
-    alike = F.sum((F.col("pages") - 1) * chance) / (F.sum(F.col("pages") * square) - F.sum(chance)) - 1
+    # Binomial rates of n pages vary by chance / n; what is more comes from real differences. Where
+    # all outcomes are alike, nothing tells groups apart.
+    alike = F.try_divide(F.sum((F.col("pages") - 1) * chance), F.sum(F.col("pages") * square) - F.sum(chance)) - 1
     worth = F.when(alike > 0, F.greatest(F.least(alike, F.lit(STRONGEST)), F.lit(WEAKEST)))
-    prior_pages = groups.agg(F.coalesce(worth, F.lit(STRONGEST))).scalar()
-    weighed = groups.withColumn("prior_pages", prior_pages)
-    total = F.col("pages") + F.col("prior_pages")
-    return weighed.withColumn("rate", (F.col("good") + F.col("prior_pages") * F.col("prior")) / total
-                              ).withColumn("weight", total).drop("prior_pages")
+    prior_pages = groups.agg(F.coalesce(worth, F.lit(STRONGEST))).first()[0]
+    total = F.col("pages") + prior_pages
+    return groups.withColumn("rate", (F.col("good") + prior_pages * F.col("prior")) / total).withColumn("weight", total)
 
 
-def host_rates(outcomes: DataFrame) -> tuple[Column, DataFrame, DataFrame, DataFrame]:
+def host_rates(outcomes: DataFrame) -> tuple[float, DataFrame, DataFrame, DataFrame]:
     """The overall rate of good pages, and tables of suffixes, domains and hosts with their rates.
 
-    `outcomes` holds a url and good, from 0 to 1; rows without good don't count. Pages are counted
-    by host before all else, so a host that has most pages is one row from then on.
+    `outcomes` holds host, good, from 0 to 1, and the number of pages that had this outcome; rows
+    without good don't count. They are summed by host before all else and written once.
     """
-    hosts = (outcomes.where("good IS NOT NULL").groupBy(host_of(F.col("url")).alias("host"))
-             .agg(F.count("*").alias("pages"), F.sum("good").alias("good"))
-             .withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("host"))))
+    output_root(outcomes.sparkSession)
+    hosts = (outcomes.where("good IS NOT NULL").groupBy("host")
+             .agg(F.sum("pages").alias("pages"), F.sum(F.col("good") * F.col("pages")).alias("good"))
+             .withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("host"))).checkpoint())
     sums = [F.sum("pages").alias("pages"), F.sum("good").alias("good")]
-    overall = hosts.agg(F.coalesce((F.sum("good") + 1) / (F.sum("pages") + 1), F.lit(1.0))).scalar()
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums).withColumn("prior", overall))
+    overall = hosts.agg(F.coalesce((F.sum("good") + 1) / (F.sum("pages") + 1), F.lit(1.0))).first()[0]
+    suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(overall)))
     above = suffixes.select("suffix", F.col("rate").alias("prior"))
     domains = _shrunk(hosts.groupBy("suffix", "domain").agg(*sums).join(above, "suffix"))
     above = domains.select("domain", F.col("rate").alias("prior"))
@@ -106,7 +117,11 @@ def upper_bound(rate: Column, weight: Column) -> Column:
 
 
 def judged(pages: DataFrame, outcomes: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Pages with host, path, the longest rule that fits or null, and verdict allow or block."""
+    """Pages with host, path, the longest rule that fits or null, and verdict allow or block.
+
+    `outcomes` is as for host_rates. Of rules that are equally long, the one whose host comes last
+    in the alphabet wins. Columns of pages with the name of a result are replaced.
+    """
     overall, suffixes, domains, hosts = host_rates(outcomes)
     levels = [(hosts, "host", F.col("host")), (domains, "domain", domain_of(F.col("host"))),
               (suffixes, "suffix", suffix_of(F.col("host")))]
@@ -115,7 +130,7 @@ def judged(pages: DataFrame, outcomes: DataFrame, rules: list[Rule]) -> DataFram
     for rates, name, key in levels:
         rates = rates.select(F.col(name).alias("_key"), upper_bound(F.col("rate"), F.col("weight")).alias(f"_{name}"))
         names = names.join(rates, key == F.col("_key"), "left").drop("_key")
-    bound = names.select(F.col("host").alias("_name"), F.coalesce("_host", "_domain", "_suffix", overall).alias("_bound"))
+    bound = names.select(F.col("host").alias("_name"), F.coalesce("_host", "_domain", "_suffix", F.lit(overall)).alias("_bound"))
     by_length = sorted(rules, key=lambda r: (len(r.host + r.path), r.host), reverse=True)
     first = [F.when(r.fits(F.col("host"), F.col("path")), F.struct(
         F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in by_length]

@@ -15,11 +15,13 @@ in a whole lane (pigeonhole). Lanes are long and sparse; a hash stands for the b
    looks up as many of its rarest lanes as a partner must share one of. Short sketches sort out
    most pairs before sets are compared. So no link between components is lost, and no group of
    copies is expanded into its pairs.
-5. Texts of one template share their lanes without being similar. Two similar sets can't both have
-   more than a ninth of their members to themselves, so in crowded lanes such nodes don't meet.
+5. Texts of one template share their lanes without being similar. What no other component has counts
+   against a node: over a fifth of its members rule out any partner there, and two nodes don't meet
+   if both together have more to themselves than similar sets may differ in.
 
 Null, empty and blank texts have an empty set and link to nothing. A text of fewer words is one
-shingle. Repeated rows, also of the same key, are copies like others.
+shingle. Repeated rows are copies like others. Rows may share a key without sharing a text; each is
+placed by its own text. A null key never names a component that has other keys.
 """
 
 from __future__ import annotations
@@ -42,8 +44,8 @@ BAND_BITS = 5
 SKETCH_BITS = 512
 #: Lane keys that one task compares.
 BUCKET_KEYS = 1_000_000
-#: Nodes in a lane from which on those with many members of their own don't meet there.
-CROWD = 50
+#: Nodes whose lanes a task remembers to have sent.
+SENT_NODES = 200_000
 LANES = "bucket int, keys array<long>, nodes array<long>"
 
 
@@ -75,8 +77,8 @@ def _nodes(sizes: np.ndarray, members: np.ndarray) -> np.ndarray:
     return mixed(_by_set(np.add, mixed(members), sizes)).view(np.int64)
 
 
-def _lanes(sizes: np.ndarray, members: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all used lanes with the rows of their sets; a key's last bits name the size band.
+def _places(sizes: np.ndarray, members: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lane of each member behind the row of its set in one number, the member, and bands by row.
 
     Bands end at powers of two. With `lower`, sets that may resemble some of the band below get
     lanes as if they belonged to it.
@@ -89,7 +91,18 @@ def _lanes(sizes: np.ndarray, members: np.ndarray, lower: bool) -> tuple[np.ndar
     limit = 2 ** band[owner]
     differ = (limit - 1) // 4 + 1
     lanes = np.where(limit <= SMALL, members >> np.uint64(32), members % (differ * 3 // 2).astype(np.uint64))
-    place = (owner.astype(np.uint64) << np.uint64(32)) | lanes
+    return (owner.astype(np.uint64) << np.uint64(32)) | lanes, members, band
+
+
+def _lane_count(sizes: np.ndarray, members: np.ndarray, lower: bool) -> np.ndarray:
+    """Number of used lanes of each set."""
+    used = np.unique(_places(sizes, members, lower)[0]) >> np.uint64(32)
+    return np.bincount(used.astype(np.int64), minlength=len(sizes))
+
+
+def _lanes(sizes: np.ndarray, members: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all used lanes with the rows of their sets; a key's last bits name the size band."""
+    place, members, band = _places(sizes, members, lower)
     order = np.argsort(place, kind="stable")
     place, members = place[order], mixed(members[order])
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]])) if len(place) else order
@@ -104,15 +117,16 @@ def _column(batch: pa.RecordBatch, name: str) -> pa.Array:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key, set size, node (null for an empty set) and used lanes in the own band and the one below."""
+    """Key and hash of each text, set size, node (null for an empty set), and used lanes in the own
+    band and the one below."""
     for batch in batches:
         for row, sizes, members in _sets(_column(batch, "text")):
             nodes = np.zeros(len(sizes), np.int64)
             nodes[sizes > 0] = _nodes(sizes, members)
-            used = [np.bincount(_lanes(sizes, members, lower)[1], minlength=len(sizes)) for lower in (False, True)]
+            used = [_lane_count(sizes, members, lower) for lower in (False, True)]
             yield pa.RecordBatch.from_arrays(
-                [_column(batch, "key").slice(row, len(sizes)), pa.array(sizes), pa.array(nodes, mask=sizes == 0),
-                 *map(pa.array, used)], ["key", "size", "node", "own", "below"])
+                [*[_column(batch, x).slice(row, len(sizes)) for x in ("key", "hash")], pa.array(sizes),
+                 pa.array(nodes, mask=sizes == 0), *map(pa.array, used)], ["key", "hash", "size", "node", "own", "below"])
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,11 +156,20 @@ def _listed(buckets: int, keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch
 
 
 def _lane_lists(buckets: int):
+    """Lanes by bucket. A task sends those of equal sets once, so copies hardly add to a lane."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in batches:
             for _, sizes, members in _sets(_column(batch, "text")):
                 named = np.zeros(len(sizes), np.int64)
                 named[sizes > 0] = _nodes(sizes, members)
+                fresh = np.zeros(len(sizes), bool)
+                fresh[np.unique(named, return_index=True)[1]] = True
+                fresh &= (sizes > 0) & [x not in sent for x in named.tolist()]
+                if len(sent) > SENT_NODES:
+                    sent.clear()
+                sent.update(named[fresh].tolist())
+                members, named, sizes = members[np.repeat(fresh, sizes)], named[fresh], sizes[fresh]
                 found = [_lanes(sizes, members, lower) for lower in (False, True)]
                 yield _listed(buckets, np.concatenate([keys for keys, _ in found]),
                               np.concatenate([named[rows] for _, rows in found]))
@@ -192,16 +215,26 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").where(100 * common >= 80 * union).select("a", "b")
 
 
-def _distinctive(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the nodes (node, component) that have over a ninth of their members to themselves.
+def _room(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Nodes (node, component) that may have a partner in another component, and their room.
 
-    Members count that no node of another component has.
+    Members that no node of another component has are sure to differ. They may be a fifth of a set at
+    most, and with a partner's a ninth of both sizes: the rooms of both must not add up below zero.
     """
-    held = nodes.join(sets.select("node", "size", "members"), "node").select(
-        "node", "component", "size", F.explode("members").alias("member"))
+    held = nodes.join(sets.select("node", "members"), "node").select(
+        "node", "component", F.explode("members").alias("member"))
     inside = held.groupBy("member").agg(F.min("component").alias("least"), F.max("component").alias("top")).where(
         "least = top").select("member")
-    return held.join(inside, "member").groupBy("node", "size").count().where("9 * count > size").select("node")
+    alone = held.join(inside, "member").groupBy("node").agg(F.count("*").alias("alone"))
+    return (nodes.join(alone, "node", "left").fillna(0, ["alone"]).join(sets.select("node", "size"), "node")
+            .where("5 * alone <= size").select("node", (F.col("size") - 9 * F.col("alone")).alias("room")))
+
+
+def _bridges(lanes: DataFrame) -> DataFrame:
+    """Lanes (key, band, node, rank) that lead from one component to another, and how many use them."""
+    tops = lanes.groupBy("key").agg(F.max("rank").alias("top"), F.min("rank").alias("least"), F.count("*").alias("uses"))
+    return lanes.join(tops.where("least < top"), "key").select(
+        "key", "band", "node", "rank", "uses", (F.col("rank") < F.col("top")).alias("upwards"))
 
 
 def _across(lanes: DataFrame, kept: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -216,27 +249,21 @@ def _across(lanes: DataFrame, kept: DataFrame, parts: DataFrame, sets: DataFrame
     ranks = parts.join(sizes, "component").select("node", F.struct("nodes", "component").alias("rank"))
     alone = F.struct(F.lit(1).cast("long").alias("nodes"), F.col("node").alias("component"))
     known = lanes.select("key", "band", "node").join(ranks, "node", "left").withColumn("rank", F.coalesce("rank", alone))
-    tops = known.groupBy("key").agg(F.max("rank").alias("top"), F.min("rank").alias("least"), F.count("*").alias("uses"))
-    # Few lanes lead from one component to another.
-    bridges = known.join(tops.where("least < top"), "key").select(
-        "key", "band", "node", "rank", "uses", (F.col("rank") < F.col("top")).alias("upwards")).checkpoint()
-    crowded = F.col("uses") > CROWD
-    apart = _distinctive(bridges.where(crowded).select("node", "rank.component").distinct(), sets).checkpoint()
-    bridges = bridges.join(apart.withColumn("apart", F.lit(True)), "node", "left").withColumn(
-        "apart", crowded & F.col("apart").isNotNull())
+    bridges = _bridges(known).checkpoint()
+    able = _room(bridges.select("node", "rank.component").distinct(), sets).checkpoint()
+    # Few lanes are left once nodes without possible partners are gone.
+    bridges = _bridges(bridges.select("key", "band", "node", "rank").join(able.select("node"), "node")).checkpoint()
     own = Window.partitionBy("node", "band")
     asking = (bridges.where("upwards").join(kept, ["node", "band"])
               .withColumn("level", F.col("shared") - F.count("*").over(own))
               .withColumn("nth", F.row_number().over(own.orderBy("uses", "key")))
               .where("level + nth <= spare + 1"))
-    # A node that stands apart asks only for others that don't.
-    asked = F.when(F.col("apart"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    asking = asking.select("node", "key", "rank", F.explode(asked).alias("apart"))
-    sides = [_side(rows.select("node", "key", "rank", "apart").join(sets.select("node", "size", "sketch"), "node"), x,
-                   ["key", "size", "rank", "sketch", "apart"]) for x, rows in (("a", asking), ("b", bridges))]
-    met = (F.col("key_a") == F.col("key_b")) & (F.col("apart_a") == F.col("apart_b"))
-    return (sides[0].join(sides[1], met).where("rank_a < rank_b")
-            .where(9 * _distance() <= F.col("size_a") + F.col("size_b")).select("a", "b").distinct())
+    details = able.join(sets.select("node", "size", "sketch"), "node")
+    sides = [_side(rows.select("node", "key", "rank").join(details, "node"), x, ["key", "size", "rank", "sketch", "room"])
+             for x, rows in (("a", asking), ("b", bridges))]
+    may_match = ((F.col("key_a") == F.col("key_b")) & (F.col("rank_a") < F.col("rank_b"))
+                 & (F.col("room_a") + F.col("room_b") >= 0) & (9 * _distance() <= F.col("size_a") + F.col("size_b")))
+    return sides[0].join(sides[1], may_match).select("a", "b").distinct()
 
 
 def _between_parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:
@@ -250,24 +277,27 @@ def _between_parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component): the size of each text's set, and the least key linked to it."""
     output_root(docs.sparkSession)
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    described = texts.mapInArrow(_describe, "key long, size long, node long, own long, below long").checkpoint()
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(F.col(text)).alias("hash"), F.col(text).alias("text"))
+    described = texts.mapInArrow(_describe, "key long, hash long, size long, node long, own long, below long").checkpoint()
     nodes = described.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("key").alias("first"), *[F.max(x).alias(x) for x in ("size", "own", "below")])
+        F.min("key").alias("first"), F.min(F.struct("key", "hash")).alias("row"),
+        *[F.max(x).alias(x) for x in ("size", "own", "below")])
     lane_count = described.agg(F.sum(F.col("own") + F.col("below"))).first()[0] or 0
-    lanes = (texts.mapInArrow(_lane_lists(1 + lane_count // BUCKET_KEYS), LANES)
+    lanes = (texts.select("text").mapInArrow(_lane_lists(1 + lane_count // BUCKET_KEYS), LANES)
              .groupBy("bucket").applyInArrow(_shared, "key long, node long")
              .withColumn("band", F.col("key").bitwiseAND(F.lit(2 ** BAND_BITS - 1))).checkpoint())
     own_band = F.length(F.bin("size"))
     alone = F.when(F.col("band") == own_band, F.col("own")).otherwise(F.col("below")) - F.col("shared")
     kept = (lanes.groupBy("node", "band").agg(F.count("*").alias("shared")).join(nodes, "node")
             .withColumn("alone", alone).withColumn("spare", F.floor(F.col("size") / 4) - F.col("alone"))
-            .where("spare >= 0").select("node", "band", "alone", "shared", "spare", "first").checkpoint())
+            .where("spare >= 0").select("node", "band", "alone", "shared", "spare", "row").checkpoint())
     live = lanes.join(kept.select("node", "band", "alone"), ["node", "band"]).checkpoint()
-    names = kept.select(F.col("first").alias("key"), "node").distinct()
-    sets = (texts.join(names, "key").select("node", "text").mapInArrow(
-        _members, "node long, members array<long>, sketch array<long>")
-        .withColumn("size", F.size("members")).dropDuplicates(["node"]).checkpoint())
+    # One row for each node; its text is found by key and hash, as keys may be null or repeated.
+    rows = kept.select("row.*", "node").distinct().toDF("its_key", "its_hash", "node")
+    sets = (texts.join(rows, (F.col("hash") == F.col("its_hash")) & F.col("key").eqNullSafe(F.col("its_key")))
+            .dropDuplicates(["node"]).select("node", "text").mapInArrow(
+                _members, "node long, members array<long>, sketch array<long>")
+            .withColumn("size", F.size("members")).checkpoint())
     heads = live.groupBy("key").agg(F.min(F.struct("alone", "node"))["node"].alias("b"))
     stars = live.join(heads, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
     links = _linked(_close(stars, sets), sets).checkpoint()

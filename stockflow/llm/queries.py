@@ -6,7 +6,7 @@ compact columns, such as digests, from what it returns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import (
@@ -71,24 +71,30 @@ def shuffled_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataF
 URL_RULES = [host_reputation.Rule("allow", "com", "/"), host_reputation.Rule("block", "example.com", "/en/"),
              host_reputation.Rule("allow", "www.example.com", "/en/"), host_reputation.Rule("block", "net", "/es/"),
              host_reputation.Rule("block", "net", "/fr/")]
-#: Characters of a document's first line that a page shows as its title.
-TITLE_LENGTH = 60
+ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&"))
+
+
+def _same_text(text: Column) -> Column:
+    """A key of 128 bits that whole texts share if they differ in white space only."""
+    letters = F.regexp_replace(text, r"\s+", "")
+    return F.struct(F.xxhash64(letters), F.xxhash64(F.lit(1), letters))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on each page's url, by rules or by the quality of labelled texts on its host.
 
-    A page shows the opening of its text as its title, which leads to the labelled documents that
-    begin so; their mean quality is the page's outcome.
+    A page's article leads to the labelled documents with the same text; their mean quality is the
+    page's outcome. Only keys of texts are joined, and pages are counted by host and key before.
     """
     pages = _table(spark, folder, "pages")
-    opening = F.left(F.substring_index("text", "\n", 1), F.lit(TITLE_LENGTH))
-    quality = (_table(spark, folder, "documents").join(_table(spark, folder, "labels"), "doc_id")
-               .groupBy(opening.alias("title")).agg(F.avg("quality").alias("good")))
-    title = F.regexp_extract("html", "<h1>([^<]*)</h1>", 1)
-    for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
-        title = F.replace(title, F.lit(entity), F.lit(character))
-    outcomes = pages.select("url", title.alias("title")).join(quality, "title").select("url", "good")
+    article = F.regexp_replace(F.regexp_extract("html", "(?s)</h1>(.*)</article>", 1), "<[^>]*>", "")
+    for entity, character in ENTITIES:
+        article = F.replace(article, F.lit(entity), F.lit(character))
+    quality = (_table(spark, folder, "documents").select("doc_id", _same_text(F.col("text")).alias("key"))
+               .join(_table(spark, folder, "labels"), "doc_id").groupBy("key").agg(F.avg("quality").alias("good")))
+    shown = pages.groupBy(host_reputation.host_of(F.col("url")).alias("host"), _same_text(article).alias("key")).agg(
+        F.count("*").alias("pages"))
+    outcomes = shown.join(quality, "key").select("host", "good", "pages")
     return host_reputation.judged(pages.select("page_id", "url"), outcomes, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
 
@@ -119,8 +125,7 @@ def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of each document: counts by kind, all spans, and a digest of those without checksum."""
     found = _table(spark, folder, "documents").select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
     base = secret_scan.KINDS[:3]
-    counts = [F.size(F.filter("found", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in base]
+    counts = [secret_scan.count_of(F.col("found"), kind).alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *counts, F.sha2(secret_scan.listed(F.col("found"), base), 256).alias("base_sha256"),
                         secret_scan.listed(F.col("found")).alias("spans"))
 

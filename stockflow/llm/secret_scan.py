@@ -107,3 +107,8 @@ def listed(found: Column, kinds: tuple[str, ...] = KINDS) -> Column:
     """Spans of these kinds as text: kind:start:end, joined by commas."""
     chosen = F.filter(found, lambda x: x["kind"].isin(*kinds))
     return F.array_join(F.transform(chosen, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def count_of(found: Column, kind: str) -> Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(found, lambda x: x["kind"] == kind)).cast("long")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed in one go; bounds the working memory of a task.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -44,7 +44,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, size: int) -> np.ndarray:
     """base**0 .. base**(size - 1) modulo 2**64."""
-    return _powers(base, 1 << max(20, (size - 1).bit_length()))[:size]
+    return _powers(base, 1 << max(18, (size - 1).bit_length()))[:size]
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:

@@ -109,6 +109,14 @@ def test_near_duplicates_against_all_pairs(spark, seed):
         i: (len(sets[i]), parts[i]) for i in range(len(values))}
 
 
+def test_repeated_and_null_keys_keep_their_links(spark):
+    near = [" ".join(f"w{i}" for i in range(60)) + end for end in ("", " more")]
+    rows = [(1, near[0]), (2, "another text of its own words"), (2, near[1]), (None, near[0]), (None, "alone with no key at all"), (2, near[1])]
+    got = parity_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(1, 56, 1), (2, 2, 2), (2, 57, 1), (2, 57, 1), (None, 56, 1), (None, 2, None)], key=str)
+
+
 def test_texts_of_one_template_do_not_meet_in_pairs(spark, monkeypatch):
     met, linked = [], parity_join._linked
     monkeypatch.setattr(parity_join, "_distance", lambda: F.lit(0))
@@ -117,7 +125,7 @@ def test_texts_of_one_template_do_not_meet_in_pairs(spark, monkeypatch):
     values = [f"{template} " + " ".join(f"v{i}-{k}" for k in range(40)) + end for i in range(60) for end in ("", " more")]
     got = parity_join.near_duplicates(texts(spark, values)).collect()
     assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 for i in range(len(values))}
-    assert met[1] < len(values)
+    assert met[-1] < len(values)
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -187,8 +195,8 @@ def test_quality_rules_on_held_out_texts(spark):
 def test_urls_by_rule_and_reputation(spark):
     pages = spark.createDataFrame([("http://A.bad.org/x?q#f",), ("https://new.good.org",), ("ftp://x.net/es/1",), ("nothing",), (None,)],
                                   "url string")
-    outcomes = spark.createDataFrame([(f"http://a.bad.org/{i}", 0.0) for i in range(50)]
-                                     + [(f"http://b.good.org/{i}", 1.0) for i in range(50)], "url string, good double")
+    outcomes = spark.createDataFrame([("a.bad.org", 0.0, 50), ("b.good.org", 1.0, 50), ("b.good.org", None, 9)],
+                                     "host string, good double, pages long")
     rules = [host_reputation.Rule("block", "net", "/es/"), host_reputation.Rule("allow", "x.net", "/es/1")]
     got = {r.url: (r.host, r.path, r.rule, r.verdict) for r in host_reputation.judged(pages, outcomes, rules).collect()}
     assert got == {
@@ -196,6 +204,49 @@ def test_urls_by_rule_and_reputation(spark):
         "ftp://x.net/es/1": ("x.net", "/es/1", "x.net/es/1", "allow"), "nothing": ("", "", None, "allow"), None: ("", "", None, "allow")}
 
 
+@pytest.mark.parametrize("outcomes, verdict", [([("a.org", 1.0), ("b.net", 1.0)], "allow"), ([("a.org", 0.0), ("b.net", 0.0)], "block"),
+                                               ([], "allow")])
+def test_uniform_outcomes(spark, outcomes, verdict):
+    outcomes = spark.createDataFrame([(*x, 40) for x in outcomes], "host string, good double, pages long")
+    pages = spark.createDataFrame([("http://a.org",), ("http://c.org",), ("http://d.com",)], "url string")
+    assert {r.verdict for r in host_reputation.judged(pages, outcomes, []).collect()} == {verdict}
+
+
+def test_registered_domains(spark):
+    hosts = {"a.b.example.com": ("com", "example.com"), "shop.example.co.uk": ("co.uk", "example.co.uk"), "x.de": ("de", "x.de"),
+             "co.uk": ("co.uk", "co.uk"), "a.com.net": ("net", "com.net"), "": ("", ""), "local": ("local", "local")}
+    rows = spark.createDataFrame([(x,) for x in hosts], "host string").select(
+        "host", host_reputation.suffix_of(F.col("host")), host_reputation.domain_of(F.col("host"))).collect()
+    assert {r[0]: (r[1], r[2]) for r in rows} == hosts
+
+
+def test_posterior_rates_against_plain_arithmetic(spark):
+    r = random.Random(2)
+    counts = {f"h{i}.d{i % 7}.{'org' if i % 2 else 'net'}": (r.randint(1, 40), r.random()) for i in range(40)}
+    outcomes = spark.createDataFrame([(h, g, n) for h, (n, g) in counts.items()], "host string, good double, pages long")
+
+    def shrink(groups):  # name: (pages, good, prior)
+        chance = {x: p * (1 - p) for x, (_, _, p) in groups.items()}
+        apart = sum(n * (g / n - p) ** 2 for n, g, p in groups.values()) - sum(chance.values())
+        alike = sum((n - 1) * chance[x] for x, (n, _, _) in groups.items()) / apart - 1
+        worth = min(max(alike, 1.0), 1000.0) if alike > 0 else 1000.0
+        return {x: (g + worth * p) / (n + worth) for x, (n, g, p) in groups.items()}
+
+    def total(length):
+        sums = {}
+        for host, (n, g) in counts.items():
+            name = ".".join(host.split(".")[-length:])
+            sums[name] = (sums.get(name, (0, 0))[0] + n, sums.get(name, (0, 0))[1] + n * g)
+        return sums
+
+    overall = (sum(n * g for n, g in counts.values()) + 1) / (sum(n for n, _ in counts.values()) + 1)
+    rates = {"": overall}
+    for length in (1, 2, 3):
+        rates = shrink({x: (n, g, rates[".".join(x.split(".")[1:])]) for x, (n, g) in total(length).items()})
+    got = {x.host: x.rate for x in host_reputation.host_rates(outcomes)[3].collect()}
+    assert got == pytest.approx(rates)
+
+
 def test_quotes_lead_back_to_conversations(spark):
     # Made-up mails.
     mails = spark.createDataFrame([
