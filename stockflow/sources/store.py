@@ -1,9 +1,14 @@
 """Where jobs write, and how they publish tables so that readers never see half a write.
 
 Output goes under the shared folder the cluster names in `spark.checkpoint.dir`. A table
-version is written in full to its own folder first; only then is a row appended to the
-store's commit log, and readers take the latest committed version. A stopped job leaves
-an uncommitted folder that nobody reads, and a rerun writes a new version.
+version is written in full to its own folder first; only then is it named in the store's
+commit log, and readers take the latest committed version. A stopped job leaves an
+uncommitted folder that nobody reads, and a rerun writes a new version.
+
+Tables that belong together are committed together: one file of the log names the new
+versions of all of them. `snapshot` reads the log once, so a reader has either all of a
+commit or nothing of it. Tables that only grow are kept in parts, one for each run; a
+committed table that lists the runs says which parts count.
 """
 
 from __future__ import annotations
@@ -47,19 +52,48 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:6]
 
 
-def commit_table(df: DataFrame, root: str, name: str, version: str | None = None) -> int:
-    """Write df as a new version of table `name`, then record the commit. Returns rows."""
-    spark = df.sparkSession
-    version = version or new_version()
+def write_version(df: DataFrame, root: str, name: str, version: str) -> DataFrame:
+    """Write df as a version of table `name` that nobody reads before it is committed; as written."""
     path = f"{root}/{name}/version={version}"
     df.write.mode("overwrite").parquet(path)
-    rows = spark.read.parquet(path).count()
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def commit_versions(spark: SparkSession, root: str, version: str, names: list[str]) -> dict[str, int]:
+    """Make the written version of all these tables the current one at once; their row counts."""
+    rows = {name: spark.read.parquet(f"{root}/{name}/version={version}").count() for name in names}
     spark.createDataFrame(
-        [(name, version, rows)], "table_name string, version string, row_count bigint"
+        [(name, version, count) for name, count in rows.items()],
+        "table_name string, version string, row_count bigint"
     ).coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
     return rows
 
 
+def commit_table(df: DataFrame, root: str, name: str, version: str | None = None) -> int:
+    """Write df as a new version of table `name`, then record the commit. Returns rows."""
+    version = version or new_version()
+    write_version(df, root, name, version)
+    return commit_versions(df.sparkSession, root, version, [name])[name]
+
+
+def snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All committed tables as they stand at one moment."""
+    log = committed(spark, root)
+    rows = [] if log is None else log.collect()
+    return {r["table_name"]: spark.read.parquet(f"{root}/{r['table_name']}/version={r['version']}") for r in rows}
+
+
+def write_part(df: DataFrame, root: str, name: str, run: str) -> None:
+    """Add one run's rows to a table that grows by runs. They count once a committed table lists the run."""
+    df.withColumn("run", F.lit(run)).write.mode("overwrite").parquet(f"{root}/{name}/run-{run}")
+
+
+def read_parts(runs: DataFrame, root: str, name: str, on: tuple[str, ...] = ("run",)) -> DataFrame:
+    """The rows of a growing table that `runs` vouches for, by run or by run and further columns."""
+    return runs.sparkSession.read.parquet(f"{root}/{name}/run-*").join(
+        runs.select(*on).distinct(), list(on), "left_semi")
+
+
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest committed version per table, or None before any commit."""
     log = read_or_none(spark, f"{root}/{COMMITS}")
@@ -94,18 +128,6 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/{name}/version={row['version']}")
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str, number: str,
-                         numbers_per_file: int = 1_000_000) -> None:
-    """Replace only the partitions of `column` present in df; a replay never duplicates.
-
-    Rows meet in one task by `column` and by ranges of the integer column `number`, so a
-    partition has one file per range, and a large one is written by many tasks."""
-    ranges = F.floor(F.col(number) / numbers_per_file)
-    (df.repartition(column, ranges).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-
-
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at path, or None when nothing has been written there yet. Any other
     failure is raised: a table that can't be read is not an empty one."""

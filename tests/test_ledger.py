@@ -63,9 +63,9 @@ def test_ingest_replay_is_idempotent(spark, data_dir, scratch):
     first = sorted(map(tuple, ledger_jobs.run_ingest(spark, folder, scratch).collect()))
     again = sorted(map(tuple, ledger_jobs.run_ingest(spark, folder, scratch).collect()))
     assert first == again and len(first) > 0
-    sales = spark.read.parquet(f"{scratch}/sales_records")
-    assert sales.count() == ledger_jobs.to_sales_records(spark, folder).count()
-    logs = store.read_current(spark, scratch, "processing_logs")
+    tables = ledger_jobs.read_ledger(spark, scratch)
+    assert tables["sales_records"].count() == ledger_jobs.to_sales_records(spark, folder).count()
+    logs = tables["processing_logs"]
     assert logs.count() == logs.select("batch_id").distinct().count()
 
 
@@ -88,17 +88,25 @@ def test_late_corrected_and_stopped_batches_give_one_clean_ledger(spark, data_di
         table.write.parquet(f"{changed}/{name}.parquet")
     assert rows(ledger_jobs.run_ingest(spark, changed, f"{scratch}/ledger")) != clean
 
-    commit = store.commit_table
-
-    def stop_before_log(frame, root, name, *args):
-        if name == "processing_logs":
-            raise InterruptedError
-        return commit(frame, root, name, *args)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(store, "commit_table", stop_before_log)
-        with pytest.raises(InterruptedError):
-            ledger_jobs.run_ingest(spark, folder, f"{scratch}/ledger", replay=[wrong])
+    def seen():
+        return {name: rows(table) for name, table in ledger_jobs.read_ledger(spark, f"{scratch}/ledger").items()}
+
+    before = seen()
+    # Stop once in front of each write: readers see the ledger as it was before the run.
+    for step in (("write_part", 0), ("write_version", 0), ("write_version", 1), ("write_version", 2), ("commit_versions", 0)):
+        name, calls = step[0], iter(range(9))
+        write = getattr(store, name)
+
+        def stopped(*args, write=write, calls=calls, stop=step[1]):
+            if next(calls) == stop:
+                raise InterruptedError
+            return write(*args)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(store, name, stopped)
+            with pytest.raises(InterruptedError):
+                ledger_jobs.run_ingest(spark, folder, f"{scratch}/ledger", replay=[wrong])
+        assert seen() == before
     assert rows(ledger_jobs.run_ingest(spark, folder, f"{scratch}/ledger", replay=[wrong])) == clean
     tables = [rows(store.read_current(spark, f"{scratch}/{x}", "products")) for x in ("clean", "ledger")]
     assert tables[0] == tables[1]
