@@ -142,6 +142,39 @@ def sale_movements(sales: DataFrame, products: DataFrame, export_files: DataFram
     )
 
 
+POSTING_COLUMNS = ["source", "source_id", "msku", "posted_at", "movement_type", "quantity_change"]
+
+
+def file_postings(sales: DataFrame, products: DataFrame, export_files: DataFrame) -> DataFrame:
+    """What each order file takes from the stock of known products, posted when it was uploaded."""
+    units = sales.groupBy("batch_id", "msku").agg(F.sum("quantity").alias("_units"))
+    files = export_files.select(F.col("file_id").cast("string").alias("batch_id"), "file_id", "uploaded_at")
+    return units.join(products.select("msku"), "msku").join(files, "batch_id").select(
+        F.lit("file").alias("source"), F.col("file_id").alias("source_id"), "msku",
+        F.col("uploaded_at").alias("posted_at"), F.lit("Sale").alias("movement_type"),
+        (-F.col("_units")).cast("long").alias("quantity_change"))
+
+
+def request_postings(movements: DataFrame, products: DataFrame) -> DataFrame:
+    """Accepted stock change requests, posted when they were created."""
+    return accepted_movements(products, movements).select(
+        F.lit("request").alias("source"), F.col("seq").alias("source_id"), "msku",
+        F.col("created_at").alias("posted_at"), "movement_type", "quantity_change")
+
+
+def post_on_stock(postings: DataFrame, stock: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame:
+    """Postings with the stock before and after each, from the stock (msku, current_stock) that
+    earlier ones left. They follow posted_at, then files before requests, then source_id."""
+    started = postings.join(stock.select("msku", F.col("current_stock").alias("_start")), "msku").withColumn(
+        "_at", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', posted_at)")).withColumn(
+        "_tie", F.struct("source", "source_id"))
+    chained = running_total_before(started, "msku", "_at", "quantity_change", "_prior",
+                                   rows_per_chunk=rows_per_chunk, tiebreak="_tie")
+    before = (F.col("_start") + F.col("_prior")).cast("long")
+    return chained.select(*POSTING_COLUMNS, before.alias("stock_before"),
+                          (before + F.col("quantity_change")).cast("long").alias("stock_after"))
+
+
 def recent(df: DataFrame, limit: int, *order) -> DataFrame:
     """The first `limit` rows by the given order (a top-k, not a full sort)."""
     return df.orderBy(*order).limit(limit)
