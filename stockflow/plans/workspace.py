@@ -35,9 +35,20 @@ class Workspace:
     def of_files(self, export_files: DataFrame) -> Workspace:
         """The same folder with these export files only; lines of others are not mapped."""
         part = Workspace(self.spark, self.folder, self.as_of, self.run_at)
+        part._tables = self._tables
+        if "raw_lines" in self.__dict__:
+            part.raw_lines = self.raw_lines
         part.export_files = export_files
         return part
 
+    @classmethod
+    def of_frames(cls, spark: SparkSession, raw_lines: DataFrame, **tables: DataFrame) -> Workspace:
+        """A workspace over frames that were read elsewhere, such as from files, instead of tables."""
+        ws = cls(spark, "")
+        ws._tables.update(tables)
+        ws.raw_lines = raw_lines
+        return ws
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.folder, name)
