@@ -17,8 +17,7 @@ from stockflow.sources.store import new_run_dir
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules don't reject."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    rejected = quality_rules.scored(docs, labels).where(F.col("score") < quality_rules.GOOD_FROM)
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.where(quality_rules.fit(docs, labels) >= quality_rules.GOOD_FROM)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -176,7 +176,8 @@ def item_matches(text: Column, items: DataFrame, id_column: str = "item_id",
                          sorted(set().union(*(names for _, names in found)))))
         return pd.DataFrame(rows, columns=["n_words", "runs", "items"])
 
-    return match(text)
+    # Else a filter on the result would match every text a second time.
+    return match.asNondeterministic()(text)
 
 
 def n_hit(matches: Column) -> Column:

@@ -11,6 +11,7 @@ kind only, or none, all texts score the smoothed share of good labels.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,8 +35,8 @@ class Rule:
     conditions: tuple[tuple[str, bool, float], ...]
     weight: float = 0.0
 
-    def holds(self) -> Column:
-        return reduce(lambda a, b: a & b, [F.col(name) > value if above else F.col(name) <= value
+    def holds(self, statistic: Callable[[str], Column] = F.col) -> Column:
+        return reduce(lambda a, b: a & b, [statistic(name) > value if above else statistic(name) <= value
                                            for name, above, value in self.conditions])
 
 
@@ -76,10 +77,8 @@ def fit_rules(labelled: DataFrame, names: list[str]) -> tuple[float, list[Rule]]
     good, total = counts.get(1, 0), sum(counts.values())
     if good in (0, total):
         return math.log((good + 1) / (total - good + 1)), []
-    share = min(1.0, MAX_LABELLED / total)
-    sample = (labelled.where(F.pmod(F.xxhash64(*names), F.lit(1_000_000)) < share * 1_000_000)
-              .withColumn("label", F.col("label").cast("double"))
-              .withColumn("features", array_to_vector(F.array(*names))).coalesce(2).cache())
+    sample = (labelled.withColumn("label", F.col("label").cast("double"))
+              .withColumn("features", array_to_vector(F.array(*names))).repartition(2).cache())
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(sample)
     paths = dict.fromkeys(p for tree in forest.trees for p in _paths(tree._java_obj.rootNode(), names))
     rules = [Rule(path) for path in paths]
@@ -92,20 +91,33 @@ def fit_rules(labelled: DataFrame, names: list[str]) -> tuple[float, list[Rule]]
     return float(model.intercept), weighted
 
 
-def score(intercept: float, rules: list[Rule]) -> Column:
-    """Probability of a good text, from its statistics."""
-    total = sum((F.when(rule.holds(), rule.weight).otherwise(0.0) for rule in rules), F.lit(intercept))
+def score(intercept: float, rules: list[Rule], statistics: Column) -> Column:
+    """Probability of a good text, from a struct of its statistics."""
+    total = sum((F.when(rule.holds(statistics.getField), rule.weight).otherwise(0.0) for rule in rules), F.lit(intercept))
     return 1 / (1 + F.exp(-total))
 
 
-def scored(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The keys of all documents with their score; `labels` holds key and label.
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> Column:
+    """A score column for any frame with the text column; `labels` holds key and label.
 
-    Statistics are written to the shared checkpoint folder, so texts are read once.
+    Only labelled texts are measured here. A bounded sample of them, chosen by key so that a group of
+    copies has no more weight than its rows, is written to the shared checkpoint folder. Of labels of
+    one key that disagree, the lower one counts.
     """
     output_root(docs.sparkSession)
-    stats = statistics(F.col(text))
-    table = docs.select(F.col(key), *[c.cast("double").alias(n) for n, c in stats.items()]).checkpoint()
-    known = labels.where("label IS NOT NULL").dropDuplicates([key])
-    intercept, rules = fit_rules(table.join(known, key), list(stats))
-    return table.select(key, score(intercept, rules).alias("score"))
+    stats = {name: value.cast("double") for name, value in statistics(F.col(text)).items()}
+    known = labels.where("label IS NOT NULL").groupBy(F.col(key).alias("_key")).agg(F.min("label").alias("_label"))
+    total = known.count()
+    share = min(1.0, MAX_LABELLED / max(total, 1))
+    chosen = known.where(F.pmod(F.xxhash64("_key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    table = docs.join(chosen, F.col(key) == F.col("_key")).select(
+        F.col("_label").alias("label"), *[value.alias(name) for name, value in stats.items()]).checkpoint()
+    intercept, rules = fit_rules(table, list(stats))
+    measured = F.struct(*[value.alias(name) for name, value in stats.items()])
+    # The statistics are bound to a variable, so each is taken once however many rules use it.
+    return F.element_at(F.transform(F.array(measured), lambda x: score(intercept, rules, x)), 1)
+
+
+def scored(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The keys of all documents with their score; `labels` holds key and label."""
+    return docs.select(F.col(key), fit(docs, labels, key, text).alias("score"))

@@ -10,7 +10,7 @@ Texts are dealt to groups. A group asks about all its keys at once: keys travel
 each group, so a passage that a third of all documents share costs one key a group. The answer
 lists those keys that others have (seeds) or that a document with a smaller key has (windows).
 
-Null and empty texts have no words. Rows with equal keys don't remove each other's words; rows with
+Null and empty texts have no words and are empty in the result. Rows with equal keys don't remove each other's words; rows with
 a null key come last. All other columns stay as they are.
 """
 
@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stockflow.llm.words import WHITE_SPACE, byte_table, slices, windows
 
@@ -147,7 +148,10 @@ def kept_texts(column: pa.Array, texts: Texts, removed: np.ndarray) -> pa.Array:
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """Documents with their text less repeated windows, and columns n_words and n_removed."""
+    """Documents with their text less repeated windows, and columns n_words and n_removed.
+
+    Columns that already have one of these names are replaced."""
+    docs = docs.drop("n_words", "n_removed", GROUP)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
     dealt = docs.withColumn(GROUP, F.pmod(F.xxhash64(key, text), F.lit(groups)).cast("int"))
@@ -167,7 +171,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         keys, least, _ = first_owners(windows(texts.hashes, length)[candidates], texts.owners[candidates])
         return question(table[GROUP][0].as_py(), groups, keys, least)
 
-    schema = docs.schema.simpleString()[7:-1]
+    schema = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     names = docs.columns
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -189,4 +193,4 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     seeds = by_group.applyInArrow(ask_seeds, ASKED).groupBy("bucket").applyInArrow(answered(False), ANSWER)
     found = (by_group.cogroup(seeds.groupBy(GROUP)).applyInArrow(ask_windows, ASKED)
              .groupBy("bucket").applyInArrow(answered(True), ANSWER))
-    return by_group.cogroup(found.groupBy(GROUP)).applyInArrow(remove, f"{schema}, n_words long, n_removed long")
+    return by_group.cogroup(found.groupBy(GROUP)).applyInArrow(remove, schema)

@@ -10,6 +10,10 @@ in the start state, so the part of a chunk behind its first pre-token boundary d
 what came before. The parts in front of it, and chunks without a boundary, take the state that the
 chunks before them end in: chunk results are composed in text order.
 
+Text of any length is counted in bounded memory. Where it never breaks into pre-tokens, as in
+encoded data, nearly each byte needs a transition of its own, which takes about a tenth of a
+millisecond.
+
 Null and empty texts have no tokens. Special strings in a text count as one token, as the
 tokenizers library does by default.
 """
@@ -30,7 +34,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CHUNK = 64
 #: Bytes of text that advance together; bounds a task's working memory.
 BATCH_BYTES = 1_000_000
-#: Places for compiled transitions, and how many a worker compiles before it starts over.
+#: Places for compiled transitions, and how many a worker compiles before it starts over. Bytes
+#: that advance together add one each at most, so places are never short.
 SLOTS = 1 << 21
 MAX_TRANSITIONS = 700_000
 #: No UTF-8 text holds this byte: it leaves a state as it is.
@@ -88,10 +93,14 @@ class Transducer:
                             if text in self.tokens and self.adjacent(left, text))
         after = tuple((text, left, c - count) for text, left, c in places
                       if text in self.beginnings) + (("", token, 0),)
-        number = self.numbers.setdefault(after, len(self.states))
+        self.add(state, byte, self.number(after), count)
+
+    def number(self, places: tuple) -> int:
+        """The number of a state, new or known."""
+        number = self.numbers.setdefault(places, len(self.states))
         if number == len(self.states):
-            self.states.append(after)
-        self.add(state, byte, number, count)
+            self.states.append(places)
+        return number
 
     def add(self, state: int, byte: int, target: int, change: int) -> None:
         key = np.array([state * 256 + byte])
@@ -120,9 +129,21 @@ class Transducer:
         return self.targets[slots].astype(np.int64), self.change[slots]
 
     def changes(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The change of the token count at each byte; `starts` marks where pre-tokens begin."""
-        if self.transitions > MAX_TRANSITIONS:
-            self.restart()
+        """The change of the token count at each byte; `starts` marks where pre-tokens begin.
+
+        Long texts go in segments. Each hands its last state to the next, even if the table of
+        transitions starts over in between, so the table never outgrows its places."""
+        out, state = [np.zeros(0, np.int8)], self.states[0]
+        for at in range(0, len(data), BATCH_BYTES):
+            if self.transitions > MAX_TRANSITIONS:
+                self.restart()
+            found, last = self.segment(data[at:at + BATCH_BYTES], starts[at:at + BATCH_BYTES], self.number(state))
+            out.append(found)
+            state = self.states[last]
+        return np.concatenate(out)
+
+    def segment(self, data: np.ndarray, starts: np.ndarray, state: int) -> tuple[np.ndarray, int]:
+        """The change of the count at each byte behind `state`, and the state at the end."""
         chunks = -(-len(data) // CHUNK)
         symbols = np.full(chunks * CHUNK, IDLE, np.uint8)
         symbols[:len(data)] = data
@@ -135,19 +156,21 @@ class Transducer:
         for k in range(CHUNK):  # behind the first boundary of each chunk
             live = np.flatnonzero(head <= k)
             ends[live], out[k, live] = self.step(np.where(begins[k, live], 0, ends[live]), symbols[k, live])
-        whole = head < CHUNK
+        # The state before each chunk, once it is known; the first chunk's is given.
+        before = np.append(state, ends)
+        known = np.append(True, head < CHUNK)
         todo = np.flatnonzero(head > 0)
         while len(todo):  # in front of it, as soon as the chunk before has its end state
-            ready = whole[todo - 1]
+            ready = known[todo]
             now, todo = todo[ready], todo[~ready]
-            states = ends[now - 1]
+            states = before[now]
             for k in range(int(head[now].max())):
                 live = np.flatnonzero(head[now] > k)
                 states[live], out[k, now[live]] = self.step(states[live], symbols[k, now[live]])
             through = head[now] == CHUNK
-            ends[now[through]] = states[through]
-            whole[now] = True
-        return out.T.reshape(-1)[:len(data)]
+            before[now[through] + 1] = states[through]
+            known[now + 1] = True
+        return out.T.reshape(-1)[:len(data)], int(before[-1])
 
 
 class TokenCounter:

@@ -50,6 +50,16 @@ def test_token_counts_equal_the_library(spark):
         assert row.n == len(library.encode(row.text or "", add_special_tokens=False).ids), row.text
 
 
+def test_long_unbroken_text_outlasts_the_table(monkeypatch):
+    for name, value in (("BATCH_BYTES", 3000), ("SLOTS", 1 << 13), ("MAX_TRANSITIONS", 4000)):
+        monkeypatch.setattr(token_counts, name, value)
+    r, path = random.Random(3), token_counts.default_tokenizer()
+    values = ["".join(r.choice("abcdeE1") for _ in range(40_000)), "", "x" * 20_000, "plain words " * 900]
+    library = Tokenizer.from_file(path)
+    assert token_counts.TokenCounter(path)(values).tolist() == [
+        len(library.encode(x, add_special_tokens=False).ids) for x in values]
+
+
 def test_piece_ids_and_round_trip_equal_the_library(spark):
     path = piece_encoding.default_model()
     library = SentencePieceProcessor(model_file=path)
