@@ -12,7 +12,7 @@ item ids count once, and items without an id mark words but are not listed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -157,27 +157,32 @@ def _merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def item_matches(text: Column, items: DataFrame, id_column: str = "item_id",
-                 text_column: str = "text", window: int = WINDOW) -> Column:
-    """A struct of n_words, runs (hit words from start to before end) and ids of matching items.
+def _shared(items: DataFrame, id_column: str, text_column: str, window: int) -> Callable:
+    """A function from text to number of words, hit runs and ids of matching items.
 
-    Items are a fixed set; they pass the driver block by block and reach each worker once.
-    """
+    Items are a fixed set; they pass the driver block by block and reach each worker once."""
     context = items.sparkSession.sparkContext
-    shared = [context.broadcast(x) for x in automata(items, id_column, text_column, window)]
+    blocks = [context.broadcast(x) for x in automata(items, id_column, text_column, window)]
+
+    def match(text: str | None) -> tuple[int, list[tuple[int, int]], list[str]]:
+        words = words_of(text)
+        found = [x.value.matches(words) for x in blocks]
+        return (len(words), _merged([run for runs, _ in found for run in runs]),
+                sorted(set().union(*(names for _, names in found))))
+
+    return match
+
+
+def item_matches(text: Column, items: DataFrame, id_column: str = "item_id",
+                 text_column: str = "text", window: int = WINDOW) -> Column:
+    """A struct of n_words, runs (hit words from start to before end) and ids of matching items."""
+    match = _shared(items, id_column, text_column, window)
 
     @F.pandas_udf(MATCHES)
-    def match(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value in texts:
-            words = words_of(value)
-            found = [x.value.matches(words) for x in shared]
-            rows.append((len(words), _merged([run for runs, _ in found for run in runs]),
-                         sorted(set().union(*(names for _, names in found)))))
-        return pd.DataFrame(rows, columns=["n_words", "runs", "items"])
+    def matches(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([match(x) for x in texts], columns=["n_words", "runs", "items"])
 
-    # Else a filter on the result would match every text a second time.
-    return match.asNondeterministic()(text)
+    return matches(text)
 
 
 def n_hit(matches: Column) -> Column:
@@ -191,32 +196,34 @@ def is_contaminated(matches: Column) -> Column:
     return (hit > 0) & (hit * MAX_SHARE_ONE_IN >= matches["n_words"])
 
 
-def _cut(text: str | None, runs: list | None) -> str | None:
-    if text is None or runs is None or not len(runs):
+def _cut(text: str | None, runs: list[tuple[int, int]]) -> str | None:
+    """A text without the given runs of words; what parts words goes with the word before."""
+    if not runs:
         return text
     data = text.encode()
     normal = data.translate(NORMAL_BYTES)
     starts = [i for i in range(len(normal)) if normal[i] != 32 and (not i or normal[i - 1] == 32)]
     starts.append(len(data))
     kept, at = [], 0
-    for run in runs:
-        kept.append(data[at:starts[run["start"]]])
-        at = starts[run["end"]]
+    for start, end in runs:
+        kept.append(data[at:starts[start]])
+        at = starts[end]
     return b"".join([*kept, data[at:]]).decode()
 
 
-def without_runs(text: Column, runs: Column) -> Column:
-    """A text without the given runs of words; what parts words goes with the word before."""
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([_cut(*x) for x in zip(texts, found)], dtype=object)
-
-    return cut(text, runs)
-
-
 def decontaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """Documents without test items: contaminated ones go, others lose runs over MAX_RUN words."""
-    found = docs.withColumn("_matches", item_matches(F.col(text), items))
-    long_runs = F.filter("_matches.runs", lambda x: x["end"] - x["start"] > MAX_RUN)
-    clean = F.when(F.size(long_runs) > 0, without_runs(F.col(text), long_runs)).otherwise(F.col(text))
-    return found.where(~is_contaminated(F.col("_matches"))).withColumn(text, clean).drop("_matches")
+    match = _shared(items, "item_id", "text", WINDOW)
+
+    @F.pandas_udf("text string, contaminated boolean")
+    def clean(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for value in texts:
+            n_words, runs, _ = match(value)
+            hit = sum(end - start for start, end in runs)
+            rows.append((_cut(value, [x for x in runs if x[1] - x[0] > MAX_RUN]), hit > 0 and hit * MAX_SHARE_ONE_IN >= n_words))
+        return pd.DataFrame(rows, columns=["text", "contaminated"])
+
+    # As a fixed function it would run twice: for the filter and for the text.
+    found = docs.withColumn("_clean", clean.asNondeterministic()(F.col(text)))
+    return found.where("NOT _clean.contaminated").withColumn(text, F.col("_clean.text")).drop("_clean")
