@@ -6,8 +6,10 @@ Each function takes a SparkSession and a folder of tables and returns a DataFram
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators import mapping, planning
+from stockflow.plans.stock_ledger import inventory_ledger
 from stockflow.plans.workspace import DEFAULT_AS_OF, Workspace
 from stockflow.sources import store
 
@@ -54,3 +56,38 @@ def reupload_free_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Units to deduct per master code, with a file that was uploaded again counted once."""
     ws = Workspace(spark, folder)
     return ws.of_files(planning.first_uploads(ws.export_files, ws.raw_lines)).merged
+
+
+def run_repair(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Write the codes that can be repaired, those that can't, and the missed units per master code,
+    all committed as one; returns the units as written. A rerun replaces them and books nothing twice."""
+    store.output_root(spark)
+    ws, run = Workspace(spark, folder), store.new_version()
+    known = planning.known_codes(ws.sku_map, ws.combo_map, ws.inventory_sheet)
+    unmapped = planning.unmapped_codes(ws.mapped, known).checkpoint()
+    repaired = store.write_version(planning.repaired_codes(unmapped), out_root, "repaired_codes", run)
+    store.write_version(unmapped.join(repaired, "sku", "left_anti"), out_root, "unrepaired_codes", run)
+    missed = store.write_version(planning.missed_sales(ws.mapped, repaired, ws.targets, ws.merged),
+                                 out_root, "missed_sales", run)
+    store.commit_versions(spark, out_root, run, ["repaired_codes", "unrepaired_codes", "missed_sales"])
+    return missed
+
+
+def repair_unmapped_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per master code whose sales were lost to misspelt or unmapped listing codes."""
+    return run_repair(spark, folder, store.new_run_dir(spark, "repaired_sales"))
+
+
+def listing_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which listings earn or lose money. Amazon's exports hold no prices."""
+    ws = Workspace(spark, folder)
+    lines = mapping.filter_valid_lines(mapping.normalize_order_lines(ws.raw_lines, ws.platforms, carry_raw=True))
+    price = F.when(F.col("platform") == "Flipkart", F.col("raw_selling_price_per_item")).when(
+        F.col("platform") == "Meesho", F.col("raw_supplier_discounted_price"))
+    sold = lines.where(~planning.is_cancelled() & ~planning.is_returned())
+    return planning.listing_profit(sold.select("platform", "sku", "quantity", price.alias("price")), ws.targets, ws.products)
+
+
+def inventory_turnover(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """How fast each product's stock turned over in the `days` up to as_of."""
+    return planning.turnover(inventory_ledger(spark, folder), Workspace(spark, folder).products, as_of, days)

@@ -66,6 +66,45 @@ def test_returns_by_marketplace(spark):
     assert got == {("Amazon", "A", 4, 5, 125.0), ("Amazon", "B", 0, 1, None), ("Meesho", "A", 4, 1, 25.0)}
 
 
+def test_missed_sales_reach_the_codes_they_stand_for(spark):
+    mapped = spark.createDataFrame(
+        [("ab ", "Unknown", "Mapping Not Found", 2), ("ab ", "Unknown", "Mapping Not Found", None), ("PACK", "Unknown", "x", 3),
+         ("e", "Single", "", 7), ("many", "Unknown", "x", 7), ("f", "Single", "M", 9), ("stock", "Unknown", "x", 4)],
+        "sku string, product_type string, msku string, quantity long")
+    unmapped = spark.createDataFrame([("ab ", ["AB"]), ("PACK", ["pack"]), ("e", []), ("many", ["a", "b"]), ("stock", ["Stock"])],
+                                     "sku string, suggestions array<string>")
+    targets = spark.createDataFrame([("AB", None, "M"), ("pack", ["N", "N", "M", ""], "unused")],
+                                    "sku string, components array<string>, single_msku string")
+    booked = spark.createDataFrame([("M", 9)], "msku string, quantity_sold long")
+    got = planning.missed_sales(mapped, planning.repaired_codes(unmapped), targets, booked).collect()
+    assert {tuple(r) for r in got} == {("M", 9, 5), ("N", 0, 6), ("Stock", 0, 4)}
+
+
+def test_profit_of_listings(spark):
+    priced = spark.createDataFrame(
+        [("Meesho", "pack", 2, " 10.5 "), ("Meesho", "pack", 1, "9"), ("Meesho", "pack", None, "9"), ("Meesho", "pack", 1, "NA"),
+         ("Flipkart", "one", 1, "0"), ("Flipkart", "lost", 1, "5")], "platform string, sku string, quantity long, price string")
+    targets = spark.createDataFrame([("pack", ["A", "A", "B"], None), ("one", None, "A")],
+                                    "sku string, components array<string>, single_msku string")
+    products = spark.createDataFrame([("A", 4.0), ("B", 3.0)], "msku string, unit_cost double")
+    got = [tuple(r) for r in planning.listing_profit(priced, targets, products).collect()]
+    assert got == [("Flipkart", "one", 1, 0.0, 4.0, -4.0, None), ("Meesho", "pack", 3, 30.0, 11.0, -3.0, -10.0),
+                   ("Flipkart", "lost", 1, 5.0, None, None, None)]
+
+
+def test_turnover_over_all_dates(spark):
+    at = lambda day, hour=1: dt.datetime(2025, 7, day, hour)
+    movements = spark.createDataFrame(
+        [("A", at(1), "Sale", -2, 8, 1), ("A", at(3), " sale ", -8, 0, 2), ("A", at(3, 2), "Restock", 4, 4, 3), ("A", at(5), "Sale", -4, 0, 4),
+         ("A", at(6), "Sale", -9, -9, 5), ("gone", at(3), "Sale", -1, 0, 6), ("B", at(1), "Sale", -9, -9, 7)],
+        "msku string, posted_at timestamp_ntz, movement_type string, quantity_change long, stock_after long, source_id long").selectExpr(
+            "*", "'file' AS source")
+    products = spark.createDataFrame([("A", "a", 10), ("B", "b", 0), ("C", "c", 7)], "msku string, product_name string, opening_stock long")
+    got = {tuple(r) for r in planning.turnover(movements, products, dt.date(2025, 7, 5), 4).collect()}
+    # Product A holds 8, 4, 4 and 0 on the four dates.
+    assert got == {("A", "a", 12, 4.0, 3.0, 1), ("B", "b", 0, 0.0, None, 4), ("C", "c", 0, 7.0, 0.0, 0)}
+
+
 def test_the_first_upload_counts(spark):
     at = [dt.datetime(2025, 1, day) for day in range(1, 7)]
     files = spark.createDataFrame([(1, "h", at[1]), (2, "h", at[0]), (3, "other", at[2]), (4, "h", at[3]), (5, "h", at[4])],
