@@ -5,10 +5,12 @@ Each function takes a SparkSession and a folder of tables and returns a DataFram
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.operators import mapping, planning
+from stockflow.operators import forecast, mapping, planning
 from stockflow.plans.stock_ledger import inventory_ledger
 from stockflow.plans.workspace import DEFAULT_AS_OF, Workspace
 from stockflow.sources import store
@@ -91,3 +93,22 @@ def listing_profit(spark: SparkSession, folder: str) -> DataFrame:
 def inventory_turnover(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """How fast each product's stock turned over in the `days` up to as_of."""
     return planning.turnover(inventory_ledger(spark, folder), Workspace(spark, folder).products, as_of, days)
+
+
+def run_forecast(spark: SparkSession, folder: str, out_root: str, as_of, horizon: int) -> DataFrame:
+    """Write the forecast and, as `forecast_error`, how far each tried mix was off on the last period,
+    which it was not learned from; returns the forecast as written."""
+    store.output_root(spark)
+    ws, run = Workspace(spark, folder), store.new_version()
+    units = forecast.period_units(ws.products, ws.mapped, as_of, horizon).checkpoint()
+    level = forecast.levels(units)
+    tried = store.write_version(forecast.tried_mixes(units, level), out_root, "forecast_error", run)
+    best = tried.orderBy("units_off", "mix").first()
+    found = store.write_version(forecast.forecast(units, best.mix, level), out_root, "forecast", run)
+    store.commit_versions(spark, out_root, run, ["forecast_error", "forecast"])
+    return found
+
+
+def demand_forecast(spark: SparkSession, folder: str, as_of=dt.date(2025, 6, 7), horizon: int = 28) -> DataFrame:
+    """Units of each product that are expected to sell in the `horizon` days after as_of."""
+    return run_forecast(spark, folder, store.new_run_dir(spark, "forecast"), as_of, horizon)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from stockflow.operators import planning
+from stockflow.operators import forecast, planning
 from stockflow.plans import orders
 from stockflow.plans import planning as jobs
 
@@ -105,6 +105,24 @@ def test_turnover_over_all_dates(spark):
     assert got == {("A", "a", 12, 4.0, 3.0, 1), ("B", "b", 0, 0.0, None, 4), ("C", "c", 0, 7.0, 0.0, 0)}
 
 
+def test_forecast_uses_past_sales_only(spark):
+    products = spark.createDataFrame([("A",), ("B",)], "msku string")
+    sales = [("A", DAY - dt.timedelta(days), 10 + days // 7 % 2 * 10) for days in range(0, 35, 7)] + [("A", None, 99), ("X", DAY, 9)]
+    frame = lambda rows: spark.createDataFrame(rows, "msku string, sale_date date, quantity long")
+    units = forecast.period_units(products, frame(sales), DAY, 7)
+    assert {r.msku: r.units for r in units.collect()} == {"A": [10, 20, 10, 20, 10], "B": [0] * 5}
+    level = forecast.levels(units)
+    assert level == [10, 20, 10, 20, 10]
+    # One product follows the level, so the average changes nothing.
+    assert {r.units_off for r in forecast.tried_mixes(units, level).collect()} == {10.0}
+    two = spark.createDataFrame([("A", [10, 20, 10, 10, 10]), ("B", [10, 0, 10, 10, 10])], "msku string, units array<long>")
+    tried = {r.mix: r.units_off for r in forecast.tried_mixes(two, forecast.levels(two)).collect()}
+    assert tried[0.0] == 20 and tried[1.0] == 5 == min(tried.values())
+    assert {tuple(r) for r in forecast.forecast(two, 1.0, forecast.levels(two)).collect()} == {("A", 10, 12.5), ("B", 10, 7.5)}
+    later = frame(sales + [("A", DAY + dt.timedelta(1), 500)])
+    assert forecast.period_units(products, later, DAY, 7).collect() == units.collect()
+
+
 def test_the_first_upload_counts(spark):
     at = [dt.datetime(2025, 1, day) for day in range(1, 7)]
     files = spark.createDataFrame([(1, "h", at[1]), (2, "h", at[0]), (3, "other", at[2]), (4, "h", at[3]), (5, "h", at[4])],
