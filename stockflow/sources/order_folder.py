@@ -9,7 +9,7 @@ distinct headers do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import file_name_of, null_tokens_to_null
@@ -43,12 +43,15 @@ def _splits(lines: DataFrame) -> DataFrame:
         F.regexp_replace(F.first("line").over(in_file), "^\ufeff", "").alias("header"))
 
 
-def _fields(header: str) -> list:
-    """The text columns of a line under this header, null where the layout lacks them."""
+def _fields(header: str) -> Column:
+    """The text columns of a line under this header as a struct, null where the layout lacks them."""
     names = _unique_names([column_for_header_field(field) for field in split_header(header)])
     schema = ", ".join(f"`{name}` string" for name in names)
     parsed = F.from_csv("value", F.lit(schema), CSV_OPTIONS)
-    return [(parsed[name] if name in names else F.lit(None).cast("string")).alias(name) for name in ORDER_TEXT_COLUMNS]
+    # Bound to a variable, a line is parsed once and not for each of its fields.
+    return F.transform(F.array(parsed), lambda line: F.struct(*[
+        (line.getField(name) if name in names else F.lit(None).cast("string")).alias(name)
+        for name in ORDER_TEXT_COLUMNS]))[0]
 
 
 def read_order_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +77,7 @@ def read_order_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     placed = placed.withColumn("row_no", F.col("before") + F.col("place") - F.col("first") + 1).where("row_no > 1")
     fields = F.lit(None).cast("struct<" + ", ".join(f"{name}: string" for name in ORDER_TEXT_COLUMNS) + ">")
     for header in headers:
-        fields = F.when(F.col("header") == header, F.struct(*_fields(header))).otherwise(fields)
+        fields = F.when(F.col("header") == header, _fields(header)).otherwise(fields)
     lines = placed.select("file_id", "row_no", fields.alias("fields")).select("file_id", "row_no", "fields.*")
     return files.drop("path"), lines.select(
         "file_id", "row_no", *[null_tokens_to_null(name).alias(name) for name in ORDER_TEXT_COLUMNS])
