@@ -22,12 +22,15 @@ def units(col: str = "quantity"):
     return F.coalesce(F.sum(col), F.lit(0)).cast("long")
 
 
+def moves_stock():
+    """Whether a mapped row moves stock: Single or Combo_Component with a non-empty master code."""
+    return (F.col("product_type").isin(SINGLE, COMBO_COMPONENT)
+            & F.col("msku").isNotNull() & (F.col("msku") != ""))
+
+
 def deductible(mapped: DataFrame) -> DataFrame:
-    """Mapped rows that move stock: Single or Combo_Component with a non-empty master code."""
-    return mapped.where(
-        F.col("product_type").isin(SINGLE, COMBO_COMPONENT)
-        & F.col("msku").isNotNull() & (F.col("msku") != "")
-    )
+    """Mapped rows that move stock."""
+    return mapped.where(moves_stock())
 
 
 def inventory_deltas(mapped: DataFrame) -> DataFrame:
@@ -46,16 +49,17 @@ def units_per_msku(mapped: DataFrame) -> DataFrame:
     return deductible(mapped).groupBy("msku").agg(units().alias("quantity_sold"))
 
 
-def file_results(export_files: DataFrame, platforms: DataFrame, mapped: DataFrame,
-                 deltas: DataFrame) -> DataFrame:
-    """Per uploaded file: success with row and change counts, or the error."""
-    rows = mapped.groupBy("file_id").agg(F.count(F.lit(1)).alias("processed_rows"))
-    changes = deltas.groupBy("file_id").agg(F.count(F.lit(1)).alias("inventory_changes"))
+def file_results(export_files: DataFrame, platforms: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Per uploaded file: success with row and change counts, or the error. Both counts follow from
+    the rows of each file and changed master code, so the mapped rows are read once."""
+    changed = F.when(moves_stock(), F.col("msku")).alias("_changed")
+    by_code = mapped.groupBy("file_id", changed).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = by_code.groupBy("file_id").agg(
+        F.sum("_rows").alias("processed_rows"), F.count("_changed").alias("inventory_changes"))
     j = (
         export_files.select("file_id", "file_path")
         .join(platforms, "file_id", "left")
-        .join(rows, "file_id", "left")
-        .join(changes, "file_id", "left")
+        .join(counts, "file_id", "left")
     )
     rejected = F.col("sku_column").isNull()
     empty = F.col("processed_rows").isNull()
@@ -66,8 +70,7 @@ def file_results(export_files: DataFrame, platforms: DataFrame, mapped: DataFram
         F.when(rejected, F.concat(F.lit(NO_SKU_COLUMN), F.col("platform")))
         .when(empty, F.lit(NO_DATA)).alias("message"),
         F.when(ok, F.col("processed_rows")).cast("long").alias("processed_rows"),
-        F.when(ok, F.coalesce(F.col("inventory_changes"), F.lit(0))).cast("long")
-        .alias("inventory_changes"),
+        F.when(ok, F.col("inventory_changes")).cast("long").alias("inventory_changes"),
         F.when(ok, F.concat(F.lit("processed_"), file_name_of(F.col("file_path"))))
         .alias("output_file"),
     )

@@ -91,7 +91,7 @@ def merge_deltas(spark: SparkSession, folder: str) -> DataFrame:
 def file_results(spark: SparkSession, folder: str) -> DataFrame:
     """Per uploaded file: success with counts, or the error."""
     ws = Workspace(spark, folder)
-    return stock.file_results(ws.export_files, ws.platforms, ws.mapped, ws.deltas)
+    return stock.file_results(ws.export_files, ws.platforms, ws.mapped)
 
 
 def apply_stock_deltas(spark: SparkSession, folder: str) -> DataFrame:

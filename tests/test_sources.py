@@ -66,6 +66,22 @@ def test_files_of_the_same_name_stay_apart(spark, scratch):
         assert [r.value for r in back] == [f"shop {f} line 0", f"shop {f} line 1"]
 
 
+def test_parts_of_a_large_file_are_the_whole_file_in_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_source, "LINES_PER_PART", 10)
+    rows = [(1, "big.csv", i, 0, i, f'"{i}","a ""{i}"", b"') for i in range(2, 45)]
+    rows += [(1, "big.csv", 0, 0, 0, '"no","text"'), (2, "small.csv", 0, 0, 0, '"no"'), (2, "small.csv", 2, 0, 1, '"7"')]
+    lines = spark.createDataFrame(rows, "file_id bigint, output_file string, _o1 bigint, _o2 int, _o3 bigint, line string")
+    csv_source.write_csv_files(lines.repartition(7), scratch)
+    big, small = f"{scratch}/output_file=1-big.csv", f"{scratch}/output_file=2-small.csv"
+    parts = sorted(os.path.join(at, x) for at, _, names in os.walk(big) for x in names if x.startswith("part-"))
+    whole = "".join(open(x, encoding="utf-8").read() for x in parts).splitlines()
+    assert len(parts) == 5 and whole == [r[5] for r in sorted(rows) if r[0] == 1]
+    back = csv_source.read_csv_file(spark, big, quote='"', escape='"')
+    assert sorted(map(tuple, back.collect()), key=lambda r: int(r[0])) == [
+        (str(i), f'a "{i}", b') for i in range(2, 45)] and back.columns == ["no", "text"]
+    assert [tuple(r) for r in csv_source.read_csv_file(spark, small).collect()] == [("7",)]
+
+
 def test_combo_report_round_trip(spark, data_dir):
     back = {r.combo_sku: (r.components, r.component_count)
             for r in reports.export_report_csv(spark, f"{data_dir}/odd").collect()}
