@@ -11,11 +11,13 @@ decides. That nothing more is quoted counts as one more passage. Where a quote w
 single lines lead to the message, with the next passage if possible and alone otherwise; of these
 the most telling one decides, which the fewest messages have. Of messages that are alike in all
 this, the first is taken. Following replies upwards gives the opening message of each conversation
-and a message's depth in it.
+and a message's depth in it. A conversation's messages are numbered in reply order: by depth, then
+by the time sent, so each comes after the one that it answers.
 
 Only earlier messages can be quoted, so replies never form a circle. Messages without quotes, with
 quotes of unknown lines, and null or empty ones open a conversation of their own. Messages need a
-unique id; rows with a null id are kept and link to nothing. Equal passages and lines of many
+unique id; rows with a null id are kept and link to nothing. Columns of the messages that are named
+like one of the results give way to it. Equal passages and lines of many
 messages cost one row each after a first aggregation.
 """
 
@@ -24,11 +26,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.sources.store import output_root
 
+RESULTS = ["parent", "conversation", "depth", "position", "reply"]
 QUOTE = r"^\s*((?:>\s*)+)"
 
 
@@ -90,8 +93,25 @@ def replies(messages: DataFrame) -> DataFrame:
         "id", F.col("best.origin.id").alias("parent"))
 
 
+def in_reply_order(linked: DataFrame) -> DataFrame:
+    """Messages (id, sent, conversation, depth) with their position in the conversation, from 1.
+
+    They are sorted over all tasks, so a long conversation may span several; its length in the tasks
+    before then counts too. No task needs a whole conversation."""
+    order = ["conversation", "depth", "sent", "id"]
+    # A stored order, as a range sort run anew might cut elsewhere.
+    placed = (linked.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_at", F.monotonically_increasing_id())
+              .withColumn("_task", F.shiftright("_at", 33)).checkpoint())
+    spans = placed.groupBy("conversation", "_task").agg(F.min("_at").alias("_first"), F.count("*").alias("_length"))
+    before = Window.partitionBy("conversation").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_before", F.coalesce(F.sum("_length").over(before), F.lit(0))).drop("_length")
+    return placed.join(spans, ["conversation", "_task"]).withColumn(
+        "position", F.col("_at") - F.col("_first") + F.col("_before") + 1).drop("_at", "_task", "_first", "_before")
+
+
 def conversations(messages: DataFrame) -> DataFrame:
-    """Messages with parent, conversation (id of the opening message), depth and reply text.
+    """Messages with parent, conversation (id of the opening message), depth, position and reply text.
 
     In each round a message looks up where the message it points to points, so the distance to
     the opening message halves. Messages that have reached it take no part in later rounds, so a
@@ -110,6 +130,9 @@ def conversations(messages: DataFrame) -> DataFrame:
         if moving.isEmpty():
             break
     up = reduce(DataFrame.union, arrived)
-    return (messages.join(parents, "id", "left").join(up, "id", "left")
-            .withColumn("conversation", F.coalesce("top", "id")).withColumn("depth", F.coalesce("depth", F.lit(0)))
-            .withColumn("reply", unquoted(F.col("text"))).drop("top"))
+    linked = (messages.where("id IS NOT NULL").select("id", "sent").join(parents, "id", "left").join(up, "id", "left")
+              .select("id", "sent", "parent", F.coalesce("top", "id").alias("conversation"),
+                      F.coalesce("depth", F.lit(0)).alias("depth")))
+    return (messages.drop(*RESULTS).join(in_reply_order(linked).drop("sent"), "id", "left")
+            .withColumn("depth", F.coalesce("depth", F.lit(0))).withColumn("position", F.coalesce("position", F.lit(1)))
+            .withColumn("reply", unquoted(F.col("text"))))

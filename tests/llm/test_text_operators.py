@@ -288,8 +288,32 @@ def test_long_conversations_keep_their_depth(spark):
     # Made-up mails.
     mails = spark.createDataFrame([(i, i, f"> line {i - 1}\nline {i}" if i else "line 0") for i in range(21)],
                                   "id long, sent int, text string")
-    got = {r.id: (r.conversation, r.depth) for r in quote_threads.conversations(mails).collect()}
-    assert got == {i: (0, i) for i in range(21)}
+    got = {r.id: (r.conversation, r.depth, r.position) for r in quote_threads.conversations(mails).collect()}
+    assert got == {i: (0, i, i + 1) for i in range(21)}
+
+
+def test_replies_are_numbered_after_what_they_answer(spark):
+    # Made-up threads with branches, as (parent, conversation, depth) by id.
+    r, threads = random.Random(3), {}
+    for i in range(200):
+        parent = r.choice([None, *threads, *threads]) if threads else None
+        threads[i] = (parent, *((i, 0) if parent is None else (threads[parent][1], threads[parent][2] + 1)))
+    mails = [(i, i // 3, threads[i][1], threads[i][2]) for i in threads]
+    got = quote_threads.in_reply_order(spark.createDataFrame(mails, "id long, sent long, conversation long, depth int")).collect()
+    want = {}
+    for i, sent, conversation, depth in mails:
+        want[i] = 1 + sum(c == conversation and (d, s, j) < (depth, sent, i) for j, s, c, d in mails)
+    assert {x.id: x.position for x in got} == want
+
+
+def test_messages_may_have_columns_named_like_results(spark):
+    # Made-up mails; one has no id.
+    mails = spark.createDataFrame([("a", 1, "Hello", 9, "x", "y"), ("b", 2, "> Hello\nHi", 9, "x", "y"), (None, 3, None, 9, "x", "y")],
+                                  "id string, sent int, text string, depth int, parent string, top string")
+    got = quote_threads.conversations(mails)
+    assert sorted(got.columns) == sorted(["id", "sent", "text", "top", *quote_threads.RESULTS])
+    assert {x.id: (x.parent, x.depth, x.position, x.top) for x in got.collect()} == {
+        "a": (None, 0, 1, "y"), "b": ("a", 1, 2, "y"), None: (None, 0, 1, "y")}
 
 
 def test_models_are_found_by_environment():
