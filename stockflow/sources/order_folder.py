@@ -9,26 +9,18 @@ distinct headers do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.text import file_name_of, null_tokens_to_null
-from stockflow.operators.joins import dimension
+from stockflow.functions.text import file_name_of
 from stockflow.operators.mapping import detect_platform
-from stockflow.sources.csv import _unique_names, is_order_csv, normalized_path
-from stockflow.sources.layouts import ORDER_TEXT_COLUMNS, column_for_header_field, split_header
-
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+from stockflow.sources.csv import is_order_csv, lines_under_headers, normalized_path, scanned_lines
 
 
 def _scanned(spark: SparkSession, folder: str) -> DataFrame:
     """Text lines of all order files under the folder, with what Spark knows of their place."""
-    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
-             .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
-                     F.col("_metadata.file_size").alias("size_bytes"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
-                     F.monotonically_increasing_id().alias("place")))
-    return lines.where(is_order_csv(file_name_of(normalized_path(F.col("path")))))
+    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
+    return scanned_lines(text).where(is_order_csv(file_name_of(normalized_path(F.col("path")))))
 
 
 def _splits(lines: DataFrame) -> DataFrame:
@@ -43,17 +35,6 @@ def _splits(lines: DataFrame) -> DataFrame:
         F.regexp_replace(F.first("line").over(in_file), "^\ufeff", "").alias("header"))
 
 
-def _fields(header: str) -> Column:
-    """The text columns of a line under this header as a struct, null where the layout lacks them."""
-    names = _unique_names([column_for_header_field(field) for field in split_header(header)])
-    schema = ", ".join(f"`{name}` string" for name in names)
-    parsed = F.from_csv("value", F.lit(schema), CSV_OPTIONS)
-    # Bound to a variable, a line is parsed once and not for each of its fields.
-    return F.transform(F.array(parsed), lambda line: F.struct(*[
-        (line.getField(name) if name in names else F.lit(None).cast("string")).alias(name)
-        for name in ORDER_TEXT_COLUMNS]))[0]
-
-
 def read_order_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The catalogue of the order files under a folder, and their lines.
 
@@ -72,12 +53,5 @@ def read_order_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     readable = detect_platform(files).where("sku_column IS NOT NULL").select("file_id")
     known = files.join(readable, "file_id").select("file_id", "path")
     headers = [row.header for row in files.join(readable, "file_id").select("header").distinct().collect()]
-    placed = scanned.select("value", "path", "block", "place").join(
-        dimension(splits.select("path", "block", "first", "before", "header").join(known, "path")), ["path", "block"])
-    placed = placed.withColumn("row_no", F.col("before") + F.col("place") - F.col("first") + 1).where("row_no > 1")
-    fields = F.lit(None).cast("struct<" + ", ".join(f"{name}: string" for name in ORDER_TEXT_COLUMNS) + ">")
-    for header in headers:
-        fields = F.when(F.col("header") == header, _fields(header)).otherwise(fields)
-    lines = placed.select("file_id", "row_no", fields.alias("fields")).select("file_id", "row_no", "fields.*")
-    return files.drop("path"), lines.select(
-        "file_id", "row_no", *[null_tokens_to_null(name).alias(name) for name in ORDER_TEXT_COLUMNS])
+    lines = lines_under_headers(scanned, splits.drop("size_bytes", "uploaded_at").join(known, "path"), headers)
+    return files.drop("path"), lines

@@ -38,6 +38,22 @@ def test_mixed_layouts_read_by_name(spark, scratch):
     ]
 
 
+def test_files_are_scanned_together_whatever_their_layouts(spark, scratch):
+    # Rows are made up for the test.
+    headers = ["SKU,Quantity", "Quantity,SKU", "SKU,Size", "Size,SKU,Quantity"]
+    paths = [os.path.join(scratch, f"{i}.csv") for i in range(len(headers))]
+    for path, header in zip(paths, headers):
+        write(path, [header, "", ",".join(f"{name} of {header[:3]}" for name in header.split(","))])
+    write(os.path.join(scratch, "not listed.csv"), [headers[0], "x,1"])
+    files = spark.createDataFrame(list(zip(range(4), paths, headers)), "file_id bigint, path string, header string")
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+    rows = csv_source.read_order_csv(spark, files)
+    assert scans(rows) == scans(csv_source.read_order_csv(spark, files.where("file_id = 0")))
+    assert sorted((r.file_id, r.row_no, r.sku, r.quantity, r.size) for r in rows.collect()) == [
+        (0, 2, "SKU of SKU", "Quantity of SKU", None), (1, 2, "SKU of Qua", "Quantity of Qua", None),
+        (2, 2, "SKU of SKU", None, "Size of SKU"), (3, 2, "SKU of Siz", "Quantity of Siz", "Size of Siz")]
+
+
 def test_mapped_files_read_back(spark, data_dir, scratch):
     folder = f"{data_dir}/odd"
     written = batch.run_write_mapped_orders(spark, folder, scratch)
