@@ -72,6 +72,24 @@ def test_mapped_files_read_back(spark, data_dir, scratch):
         assert got == want
 
 
+def test_mapped_rows_are_not_shuffled_to_meet_their_file(spark, scratch):
+    # Rows are made up for the test.
+    names = [sinks.RAW_PREFIX + c for c in csv_source.ORDER_TEXT_COLUMNS]
+    raw = [{"sku": 'a "b"', "quantity": "2"}.get(c) for c in csv_source.ORDER_TEXT_COLUMNS]
+    mapped = spark.createDataFrame(
+        [(1, 2, 0, "M1", "Single", None, *raw), (2, 2, 1, "M2", "Combo_Component", "S", *raw)],
+        "file_id bigint, row_no bigint, component_pos int, msku string, product_type string, original_sku string, "
+        + ", ".join(f"{n} string" for n in names))
+    headers = ["SKU,Other,Quantity", "Quantity,SKU"]
+    files = spark.createDataFrame([(1, "x.csv", headers[0]), (2, "y.csv", headers[1])],
+                                  "file_id bigint, file_path string, header string")
+    lines, _ = sinks.mapped_file_lines(mapped, files, headers, [("MSKU", "msku")], lambda path: path)
+    assert "SortMergeJoin" not in lines._jdf.queryExecution().sparkPlan().toString()
+    assert [r.line for r in lines.orderBy("file_id", "_o1").collect()] == [
+        '"SKU","Other","Quantity","MSKU"', '"a ""b""",,"2","M1"',
+        '"Quantity","SKU","MSKU","Original_SKU"', '"2","a ""b""","M2","S"']
+
+
 def test_files_of_the_same_name_stay_apart(spark, scratch):
     lines = spark.createDataFrame(
         [(f, "orders.csv", i, 0, 0, f"shop {f} line {i}") for f in (1, 2) for i in (1, 0)],
