@@ -97,21 +97,30 @@ def score(intercept: float, rules: list[Rule], statistics: Column) -> Column:
     return 1 / (1 + F.exp(-total))
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> Column:
-    """A score column for any frame with the text column; `labels` holds key and label.
+def measured_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Label and statistics of a bounded sample of the labelled texts.
 
-    Only labelled texts are measured here. A bounded sample of them, chosen by key so that a group of
-    copies has no more weight than its rows, is written to the shared checkpoint folder. Of labels of
-    one key that disagree, the lower one counts.
+    It is chosen by key, so that a group of copies has no more weight than its rows. Of labels of one
+    key that disagree, the lower one counts. The chosen keys are few however many labels there are, so
+    they are sent to the documents, and no text is shuffled.
     """
-    output_root(docs.sparkSession)
-    stats = {name: value.cast("double") for name, value in statistics(F.col(text)).items()}
     known = labels.where("label IS NOT NULL").groupBy(F.col(key).alias("_key")).agg(F.min("label").alias("_label"))
     total = known.count()
     share = min(1.0, MAX_LABELLED / max(total, 1))
     chosen = known.where(F.pmod(F.xxhash64("_key"), F.lit(1_000_000)) < int(share * 1_000_000))
-    table = docs.join(chosen, F.col(key) == F.col("_key")).select(
-        F.col("_label").alias("label"), *[value.alias(name) for name, value in stats.items()]).checkpoint()
+    return docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(
+        F.col("_label").alias("label"),
+        *[value.cast("double").alias(name) for name, value in statistics(F.col(text)).items()])
+
+
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> Column:
+    """A score column for any frame with the text column; `labels` holds key and label.
+
+    Only a sample of the labelled texts is measured here. It is written to the shared checkpoint folder.
+    """
+    output_root(docs.sparkSession)
+    stats = {name: value.cast("double") for name, value in statistics(F.col(text)).items()}
+    table = measured_sample(docs, labels, key, text).checkpoint()
     intercept, rules = fit_rules(table, list(stats))
     measured = F.struct(*[value.alias(name) for name, value in stats.items()])
     # The statistics are bound to a variable, so each is taken once however many rules use it.

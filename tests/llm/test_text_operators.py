@@ -202,6 +202,19 @@ def test_quality_rules_on_held_out_texts(spark):
     assert {x.score for x in quality_rules.scored(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_sample_leaves_texts_where_they_are(spark):
+    docs = texts(spark, ["one two", "three", None, "four"])
+    labels = spark.createDataFrame([(0, 1), (0, 0), (1, 1), (9, 1)], "doc_id long, label int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sample = quality_rules.measured_sample(docs, labels)
+        assert sorted(row.label for row in sample.collect()) == [0, 1]
+        assert "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_urls_by_rule_and_reputation(spark):
     pages = spark.createDataFrame([("http://A.bad.org/x?q#f",), ("https://new.good.org",), ("ftp://x.net/es/1",), ("nothing",), (None,)],
                                   "url string")
