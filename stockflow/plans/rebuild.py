@@ -22,7 +22,8 @@ def run_rebuild(spark: SparkSession, workbook_folder: str, orders_folder: str, o
     `rejected_files`. On a second run only new and changed files are mapped, and what a file took from
     stock before it was changed or removed comes back."""
     store.output_root(spark)
-    rows = read_workbook_sheets(spark, workbook_folder).checkpoint()
+    # One task reads a workbook; its rows are spread for the steps after it.
+    rows = read_workbook_sheets(spark, workbook_folder).repartition(spark.sparkContext.defaultParallelism).checkpoint()
     sheets = {name: sheet_table(rows, name) for name in SHEET_TABLES}
     load_sheets(sheets["inventory_sheet"], sheets["sku_sheet"], sheets["combo_sheet"], f"{out_root}/master")
     files, lines = read_order_folder(spark, orders_folder)

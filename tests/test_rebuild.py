@@ -60,6 +60,13 @@ def test_lines_of_a_folder_by_their_own_headers(spark, scratch):
         ("amazon+1.csv", 2): (None, "one", "1", None), ("amazon+1.csv", 3): (None, "one", "9", None)}
 
 
+def test_lines_of_a_folder_get_their_number_without_a_shuffle(spark, scratch):
+    write(scratch, FILES)
+    store.output_root(spark)
+    _, lines = read_order_folder(spark, scratch)
+    assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rebuild_follows_new_changed_and_removed_files(spark, scratch, sheets):
     def run(out="out"):
         return {r.msku: (r.opening_stock, r.quantity_sold, r.current_stock)
